@@ -61,3 +61,18 @@ def write_versioned(df: DataFrame, root: str) -> int:
     nxt = (max(existing) + 1) if existing else 1
     df.write.mode("errorifexists").parquet(version_path(root, nxt))
     return nxt
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write snapshot ``version`` exactly, replacing an unfinished attempt at the same number.
+
+    Used by streaming sinks that number snapshots by micro-batch, so that a replayed batch
+    rewrites its own snapshot instead of adding another.
+    """
+    df.write.mode("overwrite").parquet(version_path(root, version))
+
+
+def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
+    """The newest complete snapshot numbered below ``version``."""
+    older = [v for v in _versions(spark, root) if v < version]
+    return older[-1] if older else None
