@@ -17,6 +17,11 @@ from pyspark.sql.types import StructType
 
 from tidemark.sources import paths
 
+# An unquoted empty field is NULL and a quoted empty field ("") is the empty string.  The
+# reader turns any field equal to ``nullValue`` into NULL, including a quoted empty one, so
+# it is given a marker no real field holds; the parser still reports unquoted empty fields
+# as that marker, which keeps them NULL.
+NULL_MARKER = "\u0000null\u0000"
 CSV_READ_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
@@ -24,7 +29,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
