@@ -28,14 +28,18 @@ def attach_version(
     end: str = "effective_end_date",
     created: str = "created_at",
     hot_share: float = 0.01,
+    hot: list | None = None,
 ) -> DataFrame:
     """Facts with the ``take`` columns of the version valid at ``at`` (NULL when none).
 
     Valid means ``start <= at`` and (``end`` is NULL or ``at < end``).  Among several valid
     versions the latest ``start`` wins, then the latest ``created``.  Every fact row is kept.
+    ``hot`` names the keys to salt; by default they are counted on ``facts``.  Any choice
+    gives the same rows, so a caller may count them on a cheaper source of the same keys.
     """
     salts = default_salts(facts)
-    hot = hot_keys(facts, key, hot_share)
+    if hot is None:
+        hot = hot_keys(facts, key, hot_share)
     f = salt_large(facts, key, hot, salts, [fact_id])
     v = salt_small(
         versions.select(

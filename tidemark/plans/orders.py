@@ -10,6 +10,7 @@ from tidemark.functions.keys import hash_key
 from tidemark.operators import scd2
 from tidemark.operators.asof import attach_version
 from tidemark.operators.dedupe import typed_order_state
+from tidemark.operators.skew import hot_keys
 from tidemark.plans.common import join_bounded, prepare
 from tidemark.plans.dimension import replayed_history
 from tidemark.schemas import ORDER_COLUMNS
@@ -253,10 +254,14 @@ def orders_with_customer_version(spark: SparkSession, tables: str) -> DataFrame:
     customer so its orders spread over many tasks.
     """
     prepare(spark)
-    state = typed_order_state(inputs.order_drops(spark, tables)).where(F.col("order_date").isNotNull())
+    drops = inputs.order_drops(spark, tables)
+    state = typed_order_state(drops).where(F.col("order_date").isNotNull())
     facts = state.select("order_id", "customer_id", "order_date", "total_amount")
     versions = replayed_history(spark, tables)
-    return attach_version(facts, versions, "order_id", "customer_id", "order_date", ["city", "state"])
+    # Hot customers are counted on the raw lines: one column, combined map-side, and no
+    # second pass over the order-state shuffle.
+    hot = hot_keys(drops.select("customer_id"), "customer_id")
+    return attach_version(facts, versions, "order_id", "customer_id", "order_date", ["city", "state"], hot=hot)
 
 
 def sales_by_state(spark: SparkSession, tables: str) -> DataFrame:
