@@ -19,3 +19,16 @@ def reference_sql(name: str) -> str:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))
+
+
+def reference_sql_without_created_at(name: str) -> str:
+    """SQL for the rows of job ``name`` apart from its run-time columns.
+
+    Jobs that stamp the clock (``created_at``, and the run date of silver customers) cannot
+    be stated exactly in SQL; these statements give every other column.
+    """
+    return (_SQL_DIR / "without_created_at" / f"{name}.sql").read_text()
+
+
+def reference_sql_without_created_at_names() -> list[str]:
+    return sorted(p.stem for p in (_SQL_DIR / "without_created_at").glob("*.sql"))
