@@ -147,7 +147,7 @@ def brute_force_replay(spark, start, all_lines, now):
     current = start
     for (d,) in sorted(all_lines.select("load_date").distinct().collect()):
         current = scd2.apply_batch(current, customer_batch(all_lines, d), d, now)
-        current = current.cache()
+        current = current.checkpoint(eager=True)
     return current
 
 

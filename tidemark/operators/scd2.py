@@ -5,10 +5,11 @@ A dimension row is a version of one business key, valid over the half-open inter
 version.  A batch holds at most one row per key (see ``dedupe.customer_batch``).
 
 Every step compares a batch with the *current* rows only.  Closed rows bypass the join,
-because they never change.  The comparison is one full outer join on the business key, so
-Spark shuffles the current rows and the batch once each; everything after the join
-(change flags, the decision to open a version, the output rows) stays inside the join's
-key partitioning.
+because they never change.  Current rows meet the batch in a left outer join on the
+business key; everything after it (change flags, the per-key decision to open a version,
+the output rows) runs inside that join's key partitioning, so it adds no shuffle.  Keys
+that have no current row at all come from a left anti join of the batch, which reuses the
+batch's shuffle.  The batch arrives already partitioned by key from its deduplication.
 
 Keys with several current rows (a dirty dimension) are handled row by row: a current row
 that differs from the batch row is closed, and a new version opens only when no current
@@ -39,17 +40,17 @@ def clock(now: dt.datetime | None) -> Column:
     return F.lit(now).cast("timestamp") if now is not None else F.current_timestamp()
 
 
-def is_current(spec: DimensionSpec = CUSTOMER_DIM) -> Column:
-    return F.coalesce(F.col(spec.flag), F.lit(False))
-
-
 def current_rows(dim: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
-    """The open versions: rows whose ``is_current`` is true, duplicates kept."""
-    return dim.where(is_current(spec))
+    """The open versions: rows whose ``is_current`` is true, duplicates kept.
+
+    Written as plain comparisons so that the filter reaches the Parquet scan.
+    """
+    return dim.where(F.col(spec.flag) == F.lit(True))
 
 
 def closed_rows(dim: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
-    return dim.where(~is_current(spec))
+    """Every row that is not open (``is_current`` false or NULL)."""
+    return dim.where((F.col(spec.flag) == F.lit(False)) | F.col(spec.flag).isNull())
 
 
 def open_version(df: DataFrame, start: Column | dt.date | str, now: dt.datetime | None = None, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
@@ -69,8 +70,8 @@ def snapshot(batch: DataFrame, start: dt.date | str, now: dt.datetime | None = N
     return open_version(batch, start, now, spec)
 
 
-def confront(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOMER_DIM, how: str = "full_outer") -> DataFrame:
-    """Join current rows with batch rows on the business key.
+def confront(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOMER_DIM, how: str = "left") -> DataFrame:
+    """Join current rows with batch rows on the business key (left outer by default).
 
     Adds ``_in_dim``, ``_in_batch`` and ``_equal`` (both present and every tracked column
     equal, NULL equal to NULL); batch values are carried as ``_b_<column>``.
@@ -88,6 +89,11 @@ def confront(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOME
     return j.withColumns({"_in_dim": in_dim, "_in_batch": in_batch, "_equal": equal})
 
 
+def keys_without_current(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
+    """Batch rows whose key has no current row (keys with only closed rows included)."""
+    return batch.join(current.select(*spec.keys), on=list(spec.keys), how="left_anti")
+
+
 def key_status(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
     """One row per key with a current row or a batch row.
 
@@ -102,22 +108,24 @@ def key_status(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTO
         keyed = keyed.where(F.col(k).isNotNull())
     j = confront(keyed, batch, spec)
     per_key = j.groupBy(*spec.keys).agg(
-        F.max("_in_dim").alias("_has_dim"),
         F.max("_in_batch").alias("_has_batch"),
         F.max("_equal").alias("_any_equal"),
         F.max(F.struct(*[F.col(BATCH_PREFIX + t) for t in spec.tracked])).alias("_bv"),
     )
     status = (
         F.when(~F.col("_has_batch"), F.lit("absent"))
-        .when(~F.col("_has_dim"), F.lit("new"))
         .when(F.col("_any_equal"), F.lit("unchanged"))
         .otherwise(F.lit("changed"))
     )
-    return per_key.select(
+    known = per_key.select(
         *spec.keys,
         status.alias("status"),
         *[F.col(f"_bv.{BATCH_PREFIX}{t}").alias(BATCH_PREFIX + t) for t in spec.tracked],
     )
+    fresh = keys_without_current(keyed, batch, spec).select(
+        *spec.keys, F.lit("new").alias("status"), *[F.col(t).alias(BATCH_PREFIX + t) for t in spec.tracked]
+    )
+    return known.unionByName(fresh)
 
 
 def classify(current: DataFrame, batch: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
@@ -211,7 +219,7 @@ def apply_batch(
             "_lead": F.row_number().over(whole_key) == 1,
         }
     )
-    close = F.col("_in_dim") & F.col("_in_batch") & ~F.col("_equal")
+    close = F.col("_in_batch") & ~F.col("_equal")
     opens = F.col("_in_batch") & ~F.col("_any_equal") & F.col("_lead")
 
     def version(values: dict[str, Column], opened: bool) -> Column:
@@ -240,15 +248,21 @@ def apply_batch(
     existing[spec.end] = existing[spec.end].cast("date")
     existing[spec.created] = existing[spec.created].cast("timestamp")
 
-    rows = F.filter(
-        F.array(F.when(F.col("_in_dim"), version(existing, False)), F.when(opens, version(fresh, True))),
-        lambda v: v.isNotNull(),
-    )
+    rows = F.filter(F.array(version(existing, False), F.when(opens, version(fresh, True))), lambda v: v.isNotNull())
     touched = j.select(F.inline(rows))
+
+    first = {k: F.col(k) for k in spec.keys}
+    first.update({t: F.col(t) for t in spec.tracked})
+    first.update({c: fresh[c] for c in (spec.start, spec.end, spec.flag, spec.created)})
+    if keyed:
+        first[spec.surrogate] = fresh[spec.surrogate]
+    new_keys = keys_without_current(current_rows(dim, spec), batch, spec).select(
+        *[first[c].alias(c) for c in out_cols], *([F.lit(True).alias("_opened")] if mark_opened else [])
+    )
     untouched = closed_rows(dim, spec).select(*out_cols)
     if mark_opened:
         untouched = untouched.withColumn("_opened", F.lit(False))
-    return untouched.unionByName(touched)
+    return untouched.unionByName(touched).unionByName(new_keys)
 
 
 def merge_deferred(
@@ -270,7 +284,7 @@ def merge_deferred(
     stamp = clock(now)
     start = date_lit(as_of)
     j = confront(current_rows(dim, spec), source, spec)
-    change = F.col("_in_dim") & F.col("_in_batch") & differs(
+    change = F.col("_in_batch") & differs(
         [F.col(t) for t in spec.tracked], [F.col(BATCH_PREFIX + t) for t in spec.tracked], null_safe=False
     )
     existing = {c: F.col(c) for c in out_cols}
@@ -288,11 +302,7 @@ def merge_deferred(
     )
     existing[spec.surrogate] = F.col(spec.surrogate).cast("bigint")
     existing[spec.end] = existing[spec.end].cast("date")
-    rows = F.filter(
-        F.array(
-            F.when(F.col("_in_dim"), F.struct(*[existing[c].alias(c) for c in out_cols])),
-            F.when(F.col("_in_batch") & ~F.col("_in_dim"), F.struct(*[fresh[c].alias(c) for c in out_cols])),
-        ),
-        lambda v: v.isNotNull(),
-    )
-    return closed_rows(dim, spec).select(*out_cols).unionByName(j.select(F.inline(rows)))
+    kept = j.select(*[existing[c].alias(c) for c in out_cols])
+    fresh.update({t: F.col(t) for t in spec.tracked})
+    inserted = keys_without_current(current_rows(dim, spec), source, spec).select(*[fresh[c].alias(c) for c in out_cols])
+    return closed_rows(dim, spec).select(*out_cols).unionByName(kept).unionByName(inserted)
