@@ -103,3 +103,25 @@ def test_replace_batch_touches_only_its_partition(spark, scratch):
     staging.append_batch(reload, "stg_case")
     assert spark.table("stg_case").count() == 5
     spark.sql("DROP TABLE stg_case")
+
+
+def test_replace_batch_at_path_keeps_other_dates(spark, scratch):
+    path = os.path.join(scratch, "stg_orders")
+    schema = "order_id string, load_date date"
+    first = spark.createDataFrame([("O1", dt.date(2026, 2, 1)), ("O2", dt.date(2026, 2, 2))], schema)
+    staging.replace_batch_at_path(first, path)
+    staging.replace_batch_at_path(spark.createDataFrame([("O3", dt.date(2026, 2, 2))], schema), path)
+    staging.replace_batch_at_path(spark.createDataFrame([], schema), path)
+    got = sorted(r[0] for r in spark.read.parquet(path).select("order_id").collect())
+    assert got == ["O1", "O3"]
+
+
+def test_column_helpers(spark):
+    from tidemark.functions import conform, union_versions, with_created_at, with_load_date
+
+    df = spark.createDataFrame([("a", 1)], "k string, v int")
+    stamped = with_created_at(with_load_date(df, "2026-02-01"), dt.datetime(2026, 2, 1, 5))
+    row = conform(stamped, ["load_date", "k", "created_at"]).first()
+    assert tuple(row) == (dt.date(2026, 2, 1), "a", dt.datetime(2026, 2, 1, 5))
+    assert with_load_date(df).select("load_date").first()[0] is not None
+    assert union_versions(df, df, df).count() == 3

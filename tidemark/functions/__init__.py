@@ -8,10 +8,24 @@ from tidemark.functions.casts import (
     trim_space,
     type_orders,
 )
+from tidemark.functions.columns import (
+    conform,
+    date_literal,
+    typed_null,
+    union_versions,
+    with_created_at,
+    with_load_date,
+)
 from tidemark.functions.compare import differs, same
 from tidemark.functions.keys import hash_key
 
 __all__ = [
+    "conform",
+    "date_literal",
+    "typed_null",
+    "union_versions",
+    "with_created_at",
+    "with_load_date",
     "cast_failed",
     "differs",
     "hash_key",
