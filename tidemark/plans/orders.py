@@ -312,3 +312,32 @@ def approx_top_products(spark: SparkSession, tables: str, share: float = 0.01) -
     total = lines.count()
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.where(F.col("est_lines") >= F.lit(share * total))
+
+
+def order_corrections(spark: SparkSession, tables: str) -> DataFrame:
+    """Orders whose quantity or amount was corrected by a later delivery.
+
+    Per order id, the first delivery (earliest load date, then earliest file, then least
+    text) is compared with the current one (the order-state rule).  An order appears when
+    its typed quantity or amount differs between the two, NULL counting as a value.  One
+    aggregation computes both ends, so each order's deliveries are shuffled once.
+    """
+    prepare(spark)
+    drops = inputs.order_drops(spark, tables).where(F.col("order_id").isNotNull())
+    fields = ["load_date", "file_modified_at", *ORDER_COLUMNS[1:]]
+    ends = drops.groupBy("order_id").agg(
+        F.min(F.struct(*fields)).alias("_first"), F.max(F.struct(*fields)).alias("_last")
+    )
+    typed = ends.select(
+        "order_id",
+        F.col("_first.load_date").alias("first_load_date"),
+        F.col("_last.load_date").alias("load_date"),
+        parse_integer("_first.quantity").alias("first_quantity"),
+        parse_integer("_last.quantity").alias("quantity"),
+        parse_decimal("_first.total_amount").alias("first_total_amount"),
+        parse_decimal("_last.total_amount").alias("total_amount"),
+    )
+    changed = ~F.col("first_quantity").eqNullSafe(F.col("quantity")) | ~F.col("first_total_amount").eqNullSafe(
+        F.col("total_amount")
+    )
+    return typed.where(changed).withColumn("amount_change", F.col("total_amount") - F.col("first_total_amount"))
