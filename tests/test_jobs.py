@@ -116,3 +116,35 @@ def test_bronze_scan_of_missing_date_is_empty(spark, sf0001, scratch):
     got = bronze.read_batch(spark, scratch, "customers", CUSTOMER_SCHEMA, "2026-02-16")
     want = inputs.customer_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-16").cast("date"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.select(*CUSTOMER_COLUMNS, "load_date").collect()), key=repr)
+
+
+def test_point_in_time_jobs_equal_brute_force(spark, sf0001):
+    """Each order's version found by scanning all versions of its customer in plain Python."""
+    got = {r["order_id"]: (r["city"], r["state"]) for r in orders.orders_with_customer_version(spark, sf0001).collect()}
+    history_rows = dimension.replayed_history(spark, sf0001, now=NOW).collect()
+    by_customer = {}
+    for v in history_rows:
+        by_customer.setdefault(v["customer_id"], []).append(v)
+    state = orders.orders_latest(spark, sf0001).where("order_date IS NOT NULL").collect()
+    assert len(got) == len(state)
+    sales = {}
+    for o in state:
+        valid = [
+            v
+            for v in by_customer.get(o["customer_id"], [])
+            if o["customer_id"] is not None
+            and v["effective_start_date"] <= o["order_date"]
+            and (v["effective_end_date"] is None or o["order_date"] < v["effective_end_date"])
+        ]
+        best = max(valid, key=lambda v: (v["effective_start_date"], v["created_at"], v["city"] or "", v["state"] or ""), default=None)
+        want = (best["city"], best["state"]) if best else (None, None)
+        assert got[o["order_id"]] == want, o["order_id"]
+        key = (o["order_date"].replace(day=1), want[1])
+        n, rev = sales.get(key, (0, None))
+        amount = o["total_amount"]
+        sales[key] = (n + 1, rev if amount is None else (amount if rev is None else rev + amount))
+    report = {(r["month"], r["state"]): (r["orders"], r["revenue"]) for r in orders.sales_by_state(spark, sf0001).collect()}
+    assert set(report) == set(sales)
+    for k, (n, rev) in sales.items():
+        assert report[k][0] == n
+        assert (report[k][1] is None and rev is None) or abs(report[k][1] - rev) < 1e-6 * max(1.0, abs(rev))
