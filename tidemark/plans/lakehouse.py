@@ -21,7 +21,7 @@ from tidemark.operators.dedupe import customer_batch, only_date
 from tidemark.plans.common import CUSTOMER_LOAD_DATE, ORDER_LOAD_DATE, prepare, run_clock
 from tidemark.schemas import CUSTOMER_COLUMNS, DIM_COLUMNS, DIM_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
 from tidemark.session import run_folder
-from tidemark.sources import bronze, inputs, layers, paths
+from tidemark.sources import bronze, inputs, layers
 from tidemark.sources.bronze import MissingBatchError
 
 FACT_COLUMNS = ORDER_COLUMNS + ("created_at",)
@@ -213,4 +213,4 @@ def bronze_land_orders(spark: SparkSession, tables: str, load_date: dt.date = OR
     return bronze.read_batch(spark, root, "orders", ORDER_TEXT_SCHEMA, load_date)
 
 
-__all__ = ["LakePaths", "MissingBatchError", "paths", "run_lakehouse"]
+__all__ = ["LakePaths", "MissingBatchError", "run_lakehouse"]
