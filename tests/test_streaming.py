@@ -147,3 +147,32 @@ def test_customer_stream_handles_late_drop(spark, scratch):
     assert sorted_rows(got.select(*cols)) == sorted_rows(want.select(*cols))
     c1 = [(r["city"], r["effective_start_date"]) for r in got.where("customer_id = 'C1'").orderBy("effective_start_date").collect()]
     assert c1 == [("Pune", D(2026, 1, 1)), ("Kota", D(2026, 2, 20)), ("Pune", D(2026, 2, 21)), ("Agra", D(2026, 2, 22))]
+
+
+def test_streams_resume_after_stop_without_repeats(spark, scratch):
+    landing = land(spark, scratch)
+    # Hold back the last delivered file, as if it had not landed before the stop.
+    last = sorted(os.listdir(landing))[-1]
+    held = os.path.join(scratch, "held.parquet")
+    os.link(os.path.join(landing, last), held)
+    os.unlink(os.path.join(landing, last))
+
+    def run_all():
+        lines_ = line_stream(spark, landing, ORDER_LINE_SCHEMA)
+        order_streams.silver_stream(lines_, f"{scratch}/silver", f"{scratch}/cp-silver").awaitTermination()
+        order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/daily", f"{scratch}/cp-daily").awaitTermination()
+        order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/firsts", f"{scratch}/cp-dedup").awaitTermination()
+
+    run_all()
+    assert order_streams.read_silver(spark, f"{scratch}/silver").count() == 6
+    os.link(held, os.path.join(landing, last))
+    os.utime(os.path.join(landing, last), (time.time(), time.time()))
+    run_all()
+    run_all()
+    assert order_streams.read_silver(spark, f"{scratch}/silver").count() == 8
+    state = typed_order_state(all_lines(spark)).where(F.col("order_date").isNotNull())
+    want = state.groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("units"), F.sum("total_amount").alias("revenue")
+    )
+    assert sorted_rows(order_streams.read_daily_revenue(spark, f"{scratch}/daily")) == sorted_rows(want)
+    assert spark.read.parquet(f"{scratch}/firsts").count() == 4
