@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.skew import SALT, default_salts, hot_keys, salt_large, salt_small
+from tidemark.operators.skew import SALT, hot_keys, salt_large, salt_small
 
 
 def attach_version(
@@ -28,19 +28,19 @@ def attach_version(
     end: str = "effective_end_date",
     created: str = "created_at",
     hot_share: float = 0.01,
-    hot: list | None = None,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Facts with the ``take`` columns of the version valid at ``at`` (NULL when none).
 
     Valid means ``start <= at`` and (``end`` is NULL or ``at < end``).  Among several valid
     versions the latest ``start`` wins, then the latest ``created``.  Every fact row is kept.
-    ``hot`` names the keys to salt; by default they are counted on ``facts``.  Any choice
-    gives the same rows, so a caller may count them on a cheaper source of the same keys.
+    ``hot`` maps the keys to salt to their sub-key counts (see ``skew.hot_keys``); by
+    default they are counted on ``facts``.  Any choice gives the same rows, so a caller may
+    count them on a cheaper source of the same keys.
     """
-    salts = default_salts(facts)
     if hot is None:
         hot = hot_keys(facts, key, hot_share)
-    f = salt_large(facts, key, hot, salts, [fact_id])
+    f = salt_large(facts, key, hot, [fact_id])
     v = salt_small(
         versions.select(
             F.col(key).alias("_v_key"),
@@ -51,7 +51,6 @@ def attach_version(
         ),
         "_v_key",
         hot,
-        salts,
     ).withColumnRenamed(SALT, "_v_salt")
     cond = (
         (F.col(key) == F.col("_v_key"))

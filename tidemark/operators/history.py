@@ -32,12 +32,11 @@ from tidemark.schemas import CUSTOMER_DIM, DimensionSpec
 def dated_batches(drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM, up_to: dt.date | str | None = None) -> DataFrame:
     """One row per (key, load_date): the batch row of that key in that drop.
 
-    Lines are hash-partitioned on the key alone, so the per-(key, date) deduplication, the
-    per-key window and the per-key summary all run in that one shuffle.  A key's lines are
-    one per drop at most a few times over, so no key grows hot.
+    The deduplication is an aggregation, so repeated lines of one key collapse map-side
+    before any shuffle; afterwards a key has at most one row per drop date, which keeps the
+    per-key window below bounded however many lines a key had.
     """
     rows = drops if up_to is None else drops.where(F.col("load_date") <= F.lit(str(up_to)).cast("date"))
-    rows = rows.where(F.col(spec.keys[0]).isNotNull()).repartition(*spec.keys)
     best = latest_per_key(rows, list(spec.keys) + ["load_date"], ["file_modified_at"], spec.tracked)
     return best.select(*spec.keys, "load_date", *spec.tracked)
 

@@ -3,45 +3,60 @@
 A single business key may carry a large share of all rows (one customer with a tenth or a
 third of all orders).  Hot keys are found exactly with one aggregation that Spark combines
 map-side; only keys holding at least ``share`` of the rows qualify, so at most ``1/share``
-keys ever reach the driver.  Rows of a hot key are spread over ``salts`` sub-keys on the
-large side, and the matching rows of the small side are copied once per sub-key, so every
-task of the join gets a bounded slice of the hot key.
+keys ever reach the driver.  Rows of a hot key are spread over sub-keys on the large side,
+as many as its share of the rows calls for, and the matching rows of the small side are
+copied once per sub-key, so every task of the join gets a bounded slice of the hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Keys holding at least ``share`` of ``df``'s rows (at most ``1/share`` keys)."""
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, partitions: int | None = None) -> dict:
+    """Keys holding at least ``share`` of ``df``'s rows, each with its number of sub-keys.
+
+    At most ``1/share`` keys qualify.  A key gets about as many sub-keys as the partitions
+    its rows would fill at the average partition size, so a key with a third of all rows is
+    cut into a third of ``partitions`` slices.
+    """
     total = df.count()
     if total == 0:
-        return []
+        return {}
+    parts = partitions or default_salts(df)
     threshold = max(1, int(total * share))
     rows = df.where(F.col(key).isNotNull()).groupBy(key).count().where(F.col("count") >= threshold).collect()
-    return [r[0] for r in rows]
+    return {r[0]: max(2, math.ceil(r["count"] * parts / total)) for r in rows}
+
+
+def _salts_of(key: str, hot: dict) -> Column:
+    """The sub-key count of each row's key: its planned count for hot keys, 1 otherwise."""
+    expr = F.lit(1)
+    for k, n in hot.items():
+        expr = F.when(F.col(key) == F.lit(k), F.lit(n)).otherwise(expr)
+    return expr
 
 
-def salt_large(df: DataFrame, key: str, hot: Sequence, salts: int, spread: Sequence[str]) -> DataFrame:
-    """Tag rows with a sub-key: hashed from ``spread`` columns for hot keys, 0 otherwise."""
+def salt_large(df: DataFrame, key: str, hot: dict, spread: Sequence[str]) -> DataFrame:
+    """Tag rows with a sub-key: hashed from ``spread`` columns over the key's sub-keys."""
     if not hot:
         return df.withColumn(SALT, F.lit(0))
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), F.lit(salts)).cast("int")
-    return df.withColumn(SALT, F.when(F.col(key).isin(list(hot)), bucket).otherwise(F.lit(0)))
+    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread]), _salts_of(key, hot)).cast("int")
+    return df.withColumn(SALT, bucket)
 
 
-def salt_small(df: DataFrame, key: str, hot: Sequence, salts: int) -> DataFrame:
-    """Copy rows of hot keys once per sub-key; other rows get sub-key 0."""
+def salt_small(df: DataFrame, key: str, hot: dict) -> DataFrame:
+    """Copy each row once per sub-key of its key (once for keys that are not hot)."""
     if not hot:
         return df.withColumn(SALT, F.lit(0))
-    copies = F.when(F.col(key).isin(list(hot)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    return df.withColumn(SALT, F.explode(copies))
+    return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), _salts_of(key, hot) - 1)))
 
 
 def default_salts(df: DataFrame) -> int:

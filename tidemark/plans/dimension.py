@@ -113,8 +113,6 @@ def conflicting_customer_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Keys that one drop lists with different values, with row and variant counts."""
     prepare(spark)
     drops = inputs.customer_drops(spark, tables).where(F.col("customer_id").isNotNull())
-    # One shuffle on (date, key) serves both aggregation levels.
-    drops = drops.repartition("load_date", "customer_id")
     variants = drops.groupBy("load_date", *CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     per_key = variants.groupBy("load_date", "customer_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("variants")
@@ -128,10 +126,8 @@ def customer_batch_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Per customer drop: rows, files, null keys, distinct keys, duplicate lines, conflicting keys."""
     prepare(spark)
     drops = inputs.customer_drops(spark, tables)
-    # One shuffle on (date, key) serves the line and key levels; the date level is tiny.
-    lines = drops.repartition("load_date", "customer_id").groupBy("load_date", *CUSTOMER_COLUMNS).agg(
-        F.count(F.lit(1)).alias("_n")
-    )
+    # Distinct lines first: repeated lines collapse map-side before the shuffle.
+    lines = drops.groupBy("load_date", *CUSTOMER_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     keys = lines.groupBy("load_date", "customer_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants"))
     per_date = keys.groupBy("load_date").agg(
         F.sum("_rows").cast("bigint").alias("rows"),

@@ -144,8 +144,6 @@ def order_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
     """Orders delivered more than once, with delivery and distinct-version counts."""
     prepare(spark)
     drops = inputs.order_drops(spark, tables).where(F.col("order_id").isNotNull())
-    # One shuffle on order_id serves both aggregation levels; an order has few deliveries.
-    drops = drops.repartition("order_id")
     versions = drops.groupBy(*ORDER_COLUMNS).agg(
         F.count(F.lit(1)).alias("_n"), F.min("load_date").alias("_first"), F.max("load_date").alias("_last")
     )

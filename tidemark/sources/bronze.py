@@ -124,9 +124,9 @@ def land_batches(df: DataFrame, root: str, entity: str, columns: tuple[str, ...]
     clash = sorted(f"load_date={_date_text(d)}" for d in dates if f"load_date={_date_text(d)}" in existing)
     if clash:
         raise FileExistsError(f"batches already landed under {base}: {clash}")
+    # Every task writes its own files into each date folder, so a large drop is written in parallel.
     (
         df.select(*columns, "load_date")
-        .repartition("load_date")
         .write.mode("append")
         .partitionBy("load_date")
         .options(**CSV_WRITE_OPTIONS)

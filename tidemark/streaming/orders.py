@@ -107,13 +107,31 @@ def _sorted_text(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
+    """Emit an order id's first row once; the group's rows are folded chunk by chunk."""
     if state.exists:
+        for _ in frames:
+            pass
+        return
+    best = None
+    for pdf in frames:
+        if pdf.empty:
+            continue
+        pdf = pdf.sort_values(["file_modified_at", "source_file"], kind="mergesort")
+        head = pdf.iloc[0]
+        same_file = pdf[(pdf["file_modified_at"] == head["file_modified_at"]) & (pdf["source_file"] == head["source_file"])]
+        candidate = _sorted_text(same_file).tail(1)
+        if best is None:
+            best = candidate
+            continue
+        b, c = best.iloc[0], candidate.iloc[0]
+        if (c["file_modified_at"], c["source_file"]) < (b["file_modified_at"], b["source_file"]):
+            best = candidate
+        elif (c["file_modified_at"], c["source_file"]) == (b["file_modified_at"], b["source_file"]):
+            best = _sorted_text(pd.concat([best, candidate], ignore_index=True)).tail(1)
+    if best is None:
         return
-    first_file = pdf.sort_values(["file_modified_at", "source_file"], kind="mergesort").iloc[0]
-    same_file = pdf[(pdf["file_modified_at"] == first_file["file_modified_at"]) & (pdf["source_file"] == first_file["source_file"])]
     state.update((True,))
-    yield _sorted_text(same_file).tail(1)[list(ORDER_COLUMNS) + ["load_date"]]
+    yield best[list(ORDER_COLUMNS) + ["load_date"]]
 
 
 def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -180,12 +198,16 @@ def _state_row(row: tuple) -> tuple:
 
 
 def _revenue_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
+    """Fold the group's rows chunk by chunk into the winning delivery; emit the change as deltas."""
     cols = _WINNER_FIELDS + ["typed_date", "typed_quantity", "typed_amount"]
-    rows = [tuple(r) for r in pdf[cols].itertuples(index=False, name=None)]
     old = tuple(state.get) if state.exists else None
-    candidates = rows + ([old] if old is not None else [])
-    best = max(candidates, key=lambda r: _rank_key(r[: len(_WINNER_FIELDS)]))
+    best = old
+    for pdf in frames:
+        for row in pdf[cols].itertuples(index=False, name=None):
+            if best is None or _rank_key(row[: len(_WINNER_FIELDS)]) > _rank_key(best[: len(_WINNER_FIELDS)]):
+                best = tuple(row)
+    if best is None:
+        return
     if old is not None and _rank_key(best[: len(_WINNER_FIELDS)]) == _rank_key(old[: len(_WINNER_FIELDS)]):
         return
     out = []
