@@ -176,3 +176,21 @@ def test_streams_resume_after_stop_without_repeats(spark, scratch):
     )
     assert sorted_rows(order_streams.read_daily_revenue(spark, f"{scratch}/daily")) == sorted_rows(want)
     assert spark.read.parquet(f"{scratch}/firsts").count() == 4
+
+
+def test_upsert_compaction_then_more_changes(spark, scratch):
+    landing = land(spark, scratch)
+    last = sorted(os.listdir(landing))[-1]
+    held = os.path.join(scratch, "held.parquet")
+    os.link(os.path.join(landing, last), held)
+    os.unlink(os.path.join(landing, last))
+    changes, table = f"{scratch}/changes", f"{scratch}/orders"
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), changes, f"{scratch}/cp").awaitTermination()
+    assert order_streams.compact_upserts(spark, changes, table) == 2
+    os.link(held, os.path.join(landing, last))
+    os.utime(os.path.join(landing, last), (time.time(), time.time()))
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), changes, f"{scratch}/cp").awaitTermination()
+    want = sorted_rows(typed_order_state(all_lines(spark)))
+    assert sorted_rows(order_streams.read_upserted(spark, changes, table)) == want
+    order_streams.compact_upserts(spark, changes, table)
+    assert sorted_rows(order_streams.read_upserted(spark, changes, table)) == want

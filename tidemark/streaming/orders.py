@@ -14,7 +14,7 @@ from tidemark.functions.casts import parse_date, parse_decimal, parse_integer, t
 from tidemark.operators.dedupe import latest_per_key
 from tidemark.plans.orders import QUARANTINE_COLUMNS, split_quarantine
 from tidemark.schemas import ORDER_COLUMNS, ORDER_PAYLOAD
-from tidemark.sources import layers
+from tidemark.sources import layers, paths
 
 TYPED_LINE_COLUMNS = ORDER_COLUMNS + ("load_date",)
 
@@ -74,7 +74,8 @@ def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool =
     A streaming aggregation keeps, per order id, the greatest (load_date, file time, text)
     seen so far; update mode emits just the orders whose winner changed in the micro-batch,
     and each batch's changes land in their own folder.  ``read_upserted`` gives the table.
-    A late file whose rows lose the comparison changes nothing.
+    A late file whose rows lose the comparison changes nothing.  ``compact_upserts`` folds
+    the change batches into a snapshot of the table.
     """
     best = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.max(F.struct("load_date", "file_modified_at", *ORDER_PAYLOAD)).alias("_best")
@@ -87,14 +88,50 @@ def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool =
     return _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
 
 
-def read_upserted(spark: SparkSession, changes: str) -> DataFrame:
-    """The order table: the winning delivery per order id over all change batches, typed.
+def _batch_ids(spark: SparkSession, changes: str) -> list[int]:
+    return sorted(int(n.split("=", 1)[1]) for n in paths.list_dirs(spark, changes) if n.startswith("batch_id="))
 
-    The winner rule is a maximum, so folding the change batches needs no order; compacting
-    them into one snapshot is the same aggregation written out.
+
+def _winners(spark: SparkSession, changes: str, table: str | None, up_to: int | None = None) -> DataFrame:
+    """Winning delivery per order id over the newest snapshot plus the change batches after it."""
+    fields = ["order_id", "load_date", "file_modified_at", *ORDER_PAYLOAD]
+    version = layers.current_version(spark, table) if table else None
+    parts = []
+    if version is not None:
+        parts.append(spark.read.parquet(layers.version_path(table, version)).select(*fields))
+    if _batch_ids(spark, changes):
+        rows = spark.read.parquet(changes).where(F.col("batch_id") >= F.lit(version or 0))
+        if up_to is not None:
+            rows = rows.where(F.col("batch_id") <= F.lit(up_to))
+        parts.append(rows.select(*fields))
+    if not parts:
+        raise FileNotFoundError(f"nothing merged under {changes}")
+    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(merged, ["order_id"], ["load_date", "file_modified_at"], ORDER_PAYLOAD)
+
+
+def compact_upserts(spark: SparkSession, changes: str, table: str) -> int | None:
+    """Fold every change batch so far into a new snapshot of the order table.
+
+    Snapshot ``N`` holds the winners over batches ``0 .. N-1``; later reads scan it plus
+    the change batches from ``N`` on, which partition pruning keeps cheap.  Change folders
+    are left in place.  Returns the snapshot number, or None when nothing was merged yet.
+    """
+    ids = _batch_ids(spark, changes)
+    if not ids:
+        return None
+    version = ids[-1] + 1
+    layers.write_version(_winners(spark, changes, table, ids[-1]), table, version)
+    return version
+
+
+def read_upserted(spark: SparkSession, changes: str, table: str | None = None) -> DataFrame:
+    """The order table: the winning delivery per order id, typed.
+
+    The winner rule is a maximum, so the newest snapshot and the change batches after it
+    fold together in any order.
     """
-    rows = spark.read.parquet(changes)
-    best = latest_per_key(rows, ["order_id"], ["load_date", "file_modified_at"], ORDER_PAYLOAD)
+    best = _winners(spark, changes, table)
     return type_orders(best.select(*ORDER_COLUMNS, "load_date"), keep=("load_date",))
 
 
