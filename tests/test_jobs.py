@@ -148,3 +148,15 @@ def test_point_in_time_jobs_equal_brute_force(spark, sf0001):
     for k, (n, rev) in sales.items():
         assert report[k][0] == n
         assert (report[k][1] is None and rev is None) or abs(report[k][1] - rev) < 1e-6 * max(1.0, abs(rev))
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
+    from tidemark.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"scd2_apply", "daily_sales", "scd2_replay", "warehouse_run", "order_corrections"} <= names
+    main(["list"])
+    assert "daily_sales" in capsys.readouterr().out
+    out = f"{scratch}/daily"
+    main(["daily_sales", sf0001, "--out", out])
+    assert spark.read.parquet(out).count() == orders.daily_sales(spark, sf0001).count()
