@@ -44,12 +44,11 @@ def scd2_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
         batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
-        touched = batch.where(F.col(spec.keys[0]).isNotNull()).select(*spec.keys).distinct()
+        # The recorded lines, not the source files, feed the rest of the step.
+        recorded = spark.read.schema(CUSTOMER_LINE_SCHEMA).parquet(f"{received}/batch_id={batch_id}")
+        touched = recorded.where(F.col(spec.keys[0]).isNotNull()).select(*spec.keys).distinct()
         previous = spark.read.parquet(layers.version_path(dim_root, layers.latest_version_before(spark, dim_root, version)))
         all_lines = spark.read.schema(CUSTOMER_LINE_SCHEMA).parquet(received)
-        if touched.limit(1).count() == 0:
-            layers.write_version(previous, dim_root, version)
-            return
         seed_rows = seed.select(*DIM_COLUMNS).join(touched, list(spec.keys), "left_semi")
         rebuilt = history.replay(seed_rows, all_lines.join(touched, list(spec.keys), "left_semi"), now, spec)
         kept = previous.join(touched, list(spec.keys), "left_anti")
