@@ -95,7 +95,7 @@ def dim_integrity_check(spark: SparkSession, tables: str) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     found = per_key.select("customer_id", F.explode(issues).alias("issue"))
-    null_key = dim.where(F.col("customer_id").isNull()).select("customer_id", F.lit("null_key").alias("issue")).limit(1)
+    null_key = dim.where(F.col("customer_id").isNull()).select("customer_id", F.lit("null_key").alias("issue")).distinct()
     return found.unionByName(null_key)
 
 
