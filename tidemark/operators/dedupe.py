@@ -1,10 +1,11 @@
 """Pick one row per key.
 
-All pickers are aggregations (``max`` over a struct whose fields are the ordering columns
-followed by the payload), so Spark combines rows map-side before the shuffle and a key with
-many rows never needs its rows gathered in one place.  Struct comparison is field by field
-with NULL lowest and strings in code-point order, which is the tie-break rule throughout:
-greatest ordering values win, then the greatest payload.
+Every picker keeps the first row of ``row_number()`` over the key, ordered by the ordering
+columns and then the payload, each descending with NULL lowest (strings compare in code
+point order).  That is the tie-break rule throughout: greatest ordering values win, then the
+greatest payload.  Spark plans the ``row_number() = 1`` filter with a partial group limit
+before the shuffle, so each task forwards at most one row per key and a key with very many
+rows never has them gathered in one place.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.casts import type_orders
@@ -32,12 +33,9 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    best = (
-        df.where(not_null)
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*[F.col(c) for c in fields])).alias("_best"))
-    )
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in fields])
+    rank = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in fields])
+    best = df.where(not_null).select(*keys, *fields).withColumn("_rank", F.row_number().over(rank))
+    return best.where(F.col("_rank") == 1).drop("_rank")
 
 
 def only_date(df: DataFrame, load_date: dt.date | str) -> DataFrame:
