@@ -96,7 +96,8 @@ def test_replace_batch_touches_only_its_partition(spark, scratch):
     staging.replace_batch(a, "stg_case")
     staging.replace_batch(a, "stg_case")
     assert spark.table("stg_case").count() == 2
-    reload = spark.createDataFrame([("O3", 3, dt.date(2026, 2, 2)), ("O4", 4, dt.date(2026, 2, 2))], "quantity int, order_id string, load_date date".replace("quantity int, order_id string", "order_id string, quantity int"))
+    reload = spark.createDataFrame([("O3", 3, dt.date(2026, 2, 2)), ("O4", 4, dt.date(2026, 2, 2))], schema)
+    # Columns in another order than the table's: the insert binds them by name.
     staging.replace_batch(reload.select("quantity", "order_id", "load_date"), "stg_case")
     got = sorted(tuple(r) for r in spark.table("stg_case").select("order_id", "quantity").collect())
     assert got == [("O1", 1), ("O3", 3), ("O4", 4)]

@@ -12,7 +12,7 @@ from tidemark.operators import history, scd2
 from tidemark.operators.dedupe import customer_batch, latest_staged, only_date
 from tidemark.operators.sequence import assign_sequence
 from tidemark.plans.common import AS_OF_DATE, CUSTOMER_LOAD_DATE, prepare, run_clock
-from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_DIM, DIM_COLUMNS, KEYED_DIM_COLUMNS
+from tidemark.schemas import CUSTOMER_COLUMNS, DIM_COLUMNS, KEYED_DIM_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sources import inputs, layers
 
