@@ -160,3 +160,14 @@ def test_command_line_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
     out = f"{scratch}/daily"
     main(["daily_sales", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == orders.daily_sales(spark, sf0001).count()
+
+
+def test_durable_replay_in_chunks_equals_one_drop_per_step(spark, sf0001):
+    seed = inputs.prior_dimension(spark, sf0001).drop("customer_sk")
+    drops = inputs.customer_drops(spark, sf0001)
+    one = replay.replay_drops(spark, seed, drops, run_folder(spark, "replay-one"), NOW)
+    state = run_folder(spark, "replay-chunks")
+    replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=10, stop_after=1)
+    assert len(replay.applied_dates(spark, state)) == 10
+    chunked = replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=10)
+    assert no_stamp(chunked) == no_stamp(one)

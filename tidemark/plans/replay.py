@@ -8,7 +8,9 @@ which changes nothing because applying the same drop twice is a no-op.  Every st
 from files, so lineage never grows with the number of drops.
 
 For analyses that only need the final history, ``operators.history.replay`` computes the
-same rows in one set-based pass.
+same rows in one set-based pass.  A run that has fallen behind can catch up with
+``drops_per_step > 1``: each durable step then applies that many consecutive drops with the
+set-based replay, and records all of them once its snapshot is complete.
 """
 
 from __future__ import annotations
@@ -16,8 +18,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import scd2
+from tidemark.operators import history, scd2
 from tidemark.operators.dedupe import customer_batch
 from tidemark.plans.common import prepare, run_clock
 from tidemark.schemas import CUSTOMER_DIM, DIM_COLUMNS, DimensionSpec
@@ -42,12 +45,14 @@ def replay_drops(
     now: dt.datetime | None = None,
     spec: DimensionSpec = CUSTOMER_DIM,
     stop_after: int | None = None,
+    drops_per_step: int = 1,
 ) -> DataFrame:
     """Apply every drop of ``drops`` in ascending load date, each step durable before the next.
 
     ``seed`` is the dimension before the first drop; it is written as the first snapshot
     when ``state`` holds none.  ``stop_after`` ends the run after that many steps, the way a
-    failure would.  Returns the newest snapshot.
+    failure would.  ``drops_per_step`` groups consecutive pending drops into one step.
+    Returns the newest snapshot.
     """
     dim_root = f"{state}/dim"
     if layers.current_version(spark, dim_root) is None:
@@ -55,17 +60,20 @@ def replay_drops(
     # One row per drop date: a short list that drives the loop on the driver.
     dates = [r[0] for r in drops.select("load_date").distinct().orderBy("load_date").collect()]
     done = applied_dates(spark, state)
-    steps = 0
-    for d in dates:
-        if d.isoformat() in done:
-            continue
+    pending = [d for d in dates if d.isoformat() not in done]
+    chunks = [pending[i : i + drops_per_step] for i in range(0, len(pending), max(1, drops_per_step))]
+    for steps, chunk in enumerate(chunks):
         if stop_after is not None and steps >= stop_after:
             break
         current = layers.read_versioned(spark, dim_root)
-        result = scd2.apply_batch(current, customer_batch(drops, d, spec), d, now or run_clock(), spec)
+        stamp = now or run_clock()
+        if len(chunk) == 1:
+            result = scd2.apply_batch(current, customer_batch(drops, chunk[0], spec), chunk[0], stamp, spec)
+        else:
+            result = history.replay(current, drops.where(F.col("load_date").isin(chunk)), stamp, spec)
         version = layers.write_versioned(result, dim_root)
-        paths.write_text(spark, _marker(state, d), str(version))
-        steps += 1
+        for d in chunk:
+            paths.write_text(spark, _marker(state, d), str(version))
     return layers.read_versioned(spark, dim_root)
 
 
