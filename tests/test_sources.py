@@ -126,3 +126,12 @@ def test_column_helpers(spark):
     assert tuple(row) == (dt.date(2026, 2, 1), "a", dt.datetime(2026, 2, 1, 5))
     assert with_load_date(df).select("load_date").first()[0] is not None
     assert union_versions(df, df, df).count() == 3
+
+
+def test_read_table_by_name_or_format(spark, scratch):
+    path = os.path.join(scratch, "t")
+    spark.range(3).write.parquet(path)
+    assert staging.read_table(spark, path, format="parquet").count() == 3
+    staging.create_table(spark, "read_case", spark.range(0).schema, path, partition=None)
+    assert staging.read_table(spark, "read_case").count() == 3
+    spark.sql("DROP TABLE read_case")

@@ -25,10 +25,6 @@ def run_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()
-
-
 def prepare(spark) -> None:
     apply_defaults(spark)
 

@@ -30,7 +30,6 @@ LANDING_COLUMNS = ("load_date", "source_file", "file_modified_at")
 VALIDITY_COLUMNS = ("effective_start_date", "effective_end_date", "is_current", "created_at")
 DIM_COLUMNS = CUSTOMER_COLUMNS + VALIDITY_COLUMNS
 KEYED_DIM_COLUMNS = ("customer_sk",) + DIM_COLUMNS
-TYPED_ORDER_COLUMNS = ORDER_COLUMNS
 
 CUSTOMER_SCHEMA = StructType([StructField(c, StringType(), True) for c in CUSTOMER_COLUMNS])
 ORDER_TEXT_SCHEMA = StructType([StructField(c, StringType(), True) for c in ORDER_COLUMNS])
