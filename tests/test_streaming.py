@@ -139,6 +139,14 @@ def test_customer_stream_handles_late_drop(spark, scratch):
             ["customer_id string", "first_name string", "last_name string", "email string", "city string", "state string",
              "effective_start_date date", "effective_end_date date", "is_current boolean", "created_at timestamp"])
     )
+    # Stop after the first two files; the late drop lands while the stream is down.
+    late = os.path.join(landing, "002.parquet")
+    held = os.path.join(scratch, "held.parquet")
+    os.link(late, held)
+    os.unlink(late)
+    customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
+    os.link(held, late)
+    os.utime(late, (time.time(), time.time()))
     customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
     got = customer_streams.read_dimension(spark, f"{scratch}/state")
     everything = spark.createDataFrame([r for f in files for r in f], CUSTOMER_LINE_SCHEMA)
