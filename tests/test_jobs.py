@@ -171,3 +171,27 @@ def test_durable_replay_in_chunks_equals_one_drop_per_step(spark, sf0001):
     assert len(replay.applied_dates(spark, state)) == 10
     chunked = replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=10)
     assert no_stamp(chunked) == no_stamp(one)
+
+
+def test_lakehouse_run_from_csv_raw_zone(spark, sf0001, scratch):
+    from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
+    from tidemark.sources import bronze
+
+    raw = f"{scratch}/raw"
+    bronze.land_batches(inputs.customer_drops(spark, sf0001), raw, "customers", CUSTOMER_COLUMNS)
+    bronze.land_batches(inputs.order_drops(spark, sf0001), raw, "orders", ORDER_COLUMNS)
+    cust = bronze.read_batch(spark, raw, "customers", CUSTOMER_SCHEMA, "2026-02-01", with_file_info=True)
+    ords = bronze.read_batch(spark, raw, "orders", ORDER_TEXT_SCHEMA, "2026-02-10", with_file_info=True)
+    lake = lakehouse.LakePaths(f"{scratch}/lake")
+    seed = inputs.prior_dimension(spark, sf0001).drop("customer_sk")
+    gold = lakehouse.run_lakehouse(spark, cust, ords, lake, dt.date(2026, 2, 1), seed_dimension=seed, now=NOW)
+    drop = inputs.customer_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-01").cast("date"))
+    assert spark.read.parquet(lake.silver_customers).count() == drop.count()
+    assert spark.read.parquet(lake.gold_fact).count() == ords.count()
+    keys = [r[0] for r in drop.where("customer_id IS NOT NULL").select("customer_id").distinct().collect()]
+    current = gold.where("is_current AND customer_id IS NOT NULL").groupBy("customer_id").count()
+    counts = {r[0]: r[1] for r in current.collect()}
+    assert all(counts.get(k, 0) >= 1 for k in keys)
+    # Outside the keys with several current rows in the prior dimension, every batch key has exactly one.
+    dirty = {r[0] for r in seed.where("is_current").groupBy("customer_id").count().where("count > 1").collect()}
+    assert all(counts[k] == 1 for k in keys if k not in dirty)
