@@ -1,11 +1,12 @@
 """Streaming customer drops into the type-2 dimension, including drops that land out of order.
 
-Each micro-batch first records its raw lines (in a folder named by batch id), then rebuilds
-the history of only the keys it touches: their prior rows plus every line received so far
-for them, replayed in load-date order.  A drop that lands after later dates therefore slots
-into the right place in those keys' histories.  Untouched keys keep their rows.  The
-dimension is written as a snapshot numbered by batch id, so a replayed batch rewrites its
-own snapshot.
+Each micro-batch first records its raw lines (in a folder named by batch id).  When all of
+its drops are later than every drop received before, they are applied to the previous
+snapshot with the set-based replay, which reads nothing but the new lines.  A drop that
+lands after later dates instead rebuilds the history of the keys it touches from their
+prior rows and every line received so far for them, so it slots into the right place in
+those histories; untouched keys keep their rows.  The dimension is written as a snapshot
+numbered by batch id, so a replayed batch rewrites its own snapshot.
 """
 
 from __future__ import annotations
@@ -49,6 +50,14 @@ def scd2_stream(
         touched = recorded.where(F.col(spec.keys[0]).isNotNull()).select(*spec.keys).distinct()
         previous = spark.read.parquet(layers.version_path(dim_root, layers.latest_version_before(spark, dim_root, version)))
         all_lines = spark.read.schema(CUSTOMER_LINE_SCHEMA).parquet(received)
+        bounds = recorded.agg(F.min("load_date")).first()[0]
+        before = all_lines.where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("load_date")).first()[0]
+        if bounds is None:
+            layers.write_version(previous.select(*DIM_COLUMNS), dim_root, version)
+            return
+        if before is None or bounds > before:
+            layers.write_version(history.replay(previous, recorded, now, spec).select(*DIM_COLUMNS), dim_root, version)
+            return
         seed_rows = seed.select(*DIM_COLUMNS).join(touched, list(spec.keys), "left_semi")
         rebuilt = history.replay(seed_rows, all_lines.join(touched, list(spec.keys), "left_semi"), now, spec)
         kept = previous.join(touched, list(spec.keys), "left_anti")
