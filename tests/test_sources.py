@@ -135,3 +135,11 @@ def test_read_table_by_name_or_format(spark, scratch):
     staging.create_table(spark, "read_case", spark.range(0).schema, path, partition=None)
     assert staging.read_table(spark, "read_case").count() == 3
     spark.sql("DROP TABLE read_case")
+
+
+def test_table_location_with_quote(spark, scratch):
+    path = os.path.join(scratch, "it's here")
+    staging.create_table(spark, "quote_case", spark.range(0).schema, path, partition=None)
+    staging.append_batch(spark.range(2), "quote_case")
+    assert spark.read.parquet(path).count() == 2
+    spark.sql("DROP TABLE quote_case")
