@@ -21,6 +21,7 @@ from tidemark.operators import history
 from tidemark.schemas import CUSTOMER_DIM, DIM_COLUMNS, DimensionSpec
 from tidemark.sources import layers
 from tidemark.streaming.lines import CUSTOMER_LINE_SCHEMA
+from tidemark.streaming.orders import start_query
 
 
 def scd2_stream(
@@ -31,6 +32,7 @@ def scd2_stream(
     once: bool = True,
     now: dt.datetime | None = None,
     spec: DimensionSpec = CUSTOMER_DIM,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep the dimension under ``state/dim`` current as customer files arrive.
 
@@ -63,9 +65,7 @@ def scd2_stream(
         kept = previous.join(touched, list(spec.keys), "left_anti")
         layers.write_version(kept.unionByName(rebuilt.select(*DIM_COLUMNS)), dim_root, version)
 
-    writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="60 seconds")
-    return writer.start()
+    return start_query(spark, lines.writeStream.foreachBatch(apply), checkpoint, once, state_partitions, "60 seconds")
 
 
 def read_dimension(spark: SparkSession, state: str) -> DataFrame:

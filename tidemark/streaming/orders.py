@@ -19,20 +19,40 @@ from tidemark.sources import layers, paths
 TYPED_LINE_COLUMNS = ORDER_COLUMNS + ("load_date",)
 
 
-def _run(writer, checkpoint: str, once: bool) -> StreamingQuery:
+def start_query(
+    spark: SparkSession,
+    writer,
+    checkpoint: str,
+    once: bool,
+    state_partitions: int | None = None,
+    interval: str = "30 seconds",
+) -> StreamingQuery:
+    """Start a query; ``once`` processes what has landed and stops.
+
+    ``state_partitions`` sets the shuffle and state-store partition count of this query
+    only: the query takes a copy of the session settings when it starts, and a restarted
+    query keeps the count recorded in its checkpoint.  The caller's session is restored.
+    """
     writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
-    return writer.start()
-
-
-def silver_stream(lines: DataFrame, silver: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
+    if state_partitions is None:
+        return writer.start()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def silver_stream(lines: DataFrame, silver: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Typed silver rows with the micro-batch's processing time, appended through the file sink.
 
     The file sink commits each micro-batch atomically in its metadata log together with
     the source offsets, so a restart neither skips nor repeats a file.
     """
     typed = type_orders(lines, keep=("load_date", "source_file")).withColumn("created_at", F.current_timestamp())
-    return _run(typed.writeStream.format("parquet").option("path", silver).outputMode("append"), checkpoint, once)
+    return start_query(lines.sparkSession, typed.writeStream.format("parquet").option("path", silver).outputMode("append"), checkpoint, once, state_partitions)
 
 
 def read_silver(spark: SparkSession, silver: str) -> DataFrame:
@@ -40,7 +60,7 @@ def read_silver(spark: SparkSession, silver: str) -> DataFrame:
     return spark.read.parquet(silver)
 
 
-def quarantine_stream(lines: DataFrame, silver: str, quarantine: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def quarantine_stream(lines: DataFrame, silver: str, quarantine: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Clean lines to silver and untypable lines, with reasons, to quarantine, per micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,7 +80,7 @@ def quarantine_stream(lines: DataFrame, silver: str, quarantine: str, checkpoint
         bad.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
         batch.unpersist()
 
-    return _run(lines.writeStream.foreachBatch(write), checkpoint, once)
+    return start_query(lines.sparkSession, lines.writeStream.foreachBatch(write), checkpoint, once, state_partitions)
 
 
 def read_batches(spark: SparkSession, folder: str, columns: tuple[str, ...]) -> DataFrame:
@@ -68,7 +88,7 @@ def read_batches(spark: SparkSession, folder: str, columns: tuple[str, ...]) ->
     return spark.read.parquet(folder).select(*columns)
 
 
-def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the winning delivery of every order id in the state store; write only what changes.
 
     A streaming aggregation keeps, per order id, the greatest (load_date, file time, text)
@@ -85,7 +105,7 @@ def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool =
         out = batch.select("order_id", *[F.col(f"_best.{c}").alias(c) for c in ("load_date", "file_modified_at", *ORDER_PAYLOAD)])
         out.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
 
-    return _run(best.writeStream.outputMode("update").foreachBatch(write), checkpoint, once)
+    return start_query(lines.sparkSession, best.writeStream.outputMode("update").foreachBatch(write), checkpoint, once, state_partitions)
 
 
 def _batch_ids(spark: SparkSession, changes: str) -> list[int]:
@@ -171,7 +191,7 @@ def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> It
     yield best[list(ORDER_COLUMNS) + ["load_date"]]
 
 
-def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Pass each order id once: its row from the earliest file, greatest text within that file.
 
     Seen ids live in the state store (restartable with the checkpoint); later deliveries,
@@ -190,7 +210,7 @@ def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = Tr
         )
     )
     typed = type_orders(firsts, keep=("load_date",))
-    return _run(typed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once)
+    return start_query(lines.sparkSession, typed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once, state_partitions)
 
 
 _WINNER_FIELDS = ["load_date", "file_modified_at", *_TIE]
@@ -257,7 +277,7 @@ def _revenue_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) ->
         yield pd.DataFrame(out)
 
 
-def daily_revenue_stream(lines: DataFrame, daily: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def daily_revenue_stream(lines: DataFrame, daily: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Per-day orders, units and revenue over the current order state, kept up to date.
 
     A stateful step per order id keeps the winning delivery and emits a retraction of the
@@ -294,7 +314,7 @@ def daily_revenue_stream(lines: DataFrame, daily: str, checkpoint: str, once: bo
         )
         layers.write_version(merged.where(F.col("orders") != 0), daily, version)
 
-    return _run(deltas.writeStream.outputMode("append").foreachBatch(fold), checkpoint, once)
+    return start_query(lines.sparkSession, deltas.writeStream.outputMode("append").foreachBatch(fold), checkpoint, once, state_partitions)
 
 
 def read_daily_revenue(spark: SparkSession, daily: str) -> DataFrame:
