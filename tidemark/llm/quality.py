@@ -21,6 +21,8 @@ from tidemark.llm.tables import kth_largest, stored
 from tidemark.llm.words import Words, find_words, hash_words, mix, text_slices
 
 BUCKETS = 1 << 16
+#: Texts weigh as if they had this many words, so that none is drawn or left for its length.
+WEIGHED_WORDS = 50
 _REPEAT = np.uint64(0xA5A5A5A5)
 
 
@@ -53,16 +55,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def log_ratios(counted: DataFrame, smoothing: float) -> np.ndarray:
     """Log of good over raw probability per bucket, from ``counted`` (text, good).
 
-    The good model starts from ``smoothing`` observations per bucket, spread as in the raw
-    corpus, so a bucket without evidence gets a ratio near one.
+    ``smoothing`` observations are added to the good count of each bucket and to what the raw
+    corpus lets expect there, so a bucket with little evidence gets a ratio near one.
     """
-    sums = np.zeros((2, BUCKETS))
+    raw, good = np.zeros((2, BUCKETS))
     totals = counted.mapInArrow(_count, "bucket long, raw long, good long").groupBy("bucket").agg(F.sum("raw"), F.sum("good"))
-    for bucket, raw, good in totals.collect():  # one row per bucket, BUCKETS at most
-        sums[:, bucket] = raw, good
-    raw = (sums[0] + 1) / (sums[0].sum() + BUCKETS)
-    prior = smoothing * BUCKETS
-    return np.log((sums[1] + prior * raw) / (sums[1].sum() + prior)) - np.log(raw)
+    for bucket, n, n_good in totals.collect():  # one row per bucket, BUCKETS at most
+        raw[bucket], good[bucket] = n, n_good
+    expected = raw * good.sum() / max(1.0, raw.sum())
+    return np.log((good + smoothing) / (expected + smoothing))
 
 
 def _weigher(ratios: np.ndarray):
@@ -74,7 +75,7 @@ def _weigher(ratios: np.ndarray):
                 words = find_words(data, offsets, punctuation_apart=True)
                 single, pair = ngram_buckets(words)
                 sums = np.r_[0.0, np.cumsum(ratios[single] + ratios[pair])]
-                out[row:end] = sums[words.first[1:]] - sums[words.first[:-1]]
+                out[row:end] = (sums[words.first[1:]] - sums[words.first[:-1]]) * WEIGHED_WORDS / np.maximum(1, words.per_text)
             yield pa.array(out)
 
     return log_weight
@@ -96,9 +97,9 @@ def resample(
     docs: DataFrame,
     labels: DataFrame,
     size: int | None = None,
-    least_log_weight: float = -2.0,
+    least_log_weight: float = -20.0,
     label_rows: int = 100_000,
-    smoothing: float = 20.0,
+    smoothing: float = 10.0,
     seed: int = 1,
 ) -> tuple[DataFrame, DataFrame]:
     """Draw good documents by importance; returns the drawn rows of ``docs`` and all scores.
