@@ -71,11 +71,12 @@ def _masks(bits: int) -> list[int]:
 def fingerprint_links(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Links (a, b) that connect all of ``fingerprints`` (fingerprint, distinct) within ``distance`` bits."""
     far, near = (distance + 1) // 2, distance // 2
-    masks = [(m, bits <= near) for bits in range(far + 1) for m in _masks(bits)]
-    ball = F.array(*[F.struct(F.col("fingerprint").bitwiseXOR(F.lit(m)).alias("variant"), F.lit(inner).alias("inner")) for m, inner in masks])
-    sent = fingerprints.select("fingerprint", F.inline(ball))
-    # With an odd distance, only a fingerprint on the inner side is near enough to all others.
-    middle = F.min(F.when(F.col("inner"), F.col("fingerprint"))).over(Window.partitionBy("variant"))
+    masks = [m for bits in range(far + 1) for m in _masks(bits)]
+    sent = fingerprints.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    sent = sent.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"))
+    # With an odd distance, only a fingerprint in the inner half is near enough to all others.
+    inner = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("variant"))) <= near
+    middle = F.min(F.when(inner, F.col("fingerprint"))).over(Window.partitionBy("variant"))
     met = sent.select(F.col("fingerprint").alias("a"), middle.alias("b")).where("a <> b").distinct()
     return met.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance)
 
