@@ -10,22 +10,23 @@ that no sequence needs padding.
 from __future__ import annotations
 
 import os
-import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import TaskContext
 
 from tidemark.llm.tables import sampled, shuffle_partitions, splitters
 from tidemark.llm.words import find_words, hash_words, mix, text_slices
 
 DIMENSIONS, BITS = 3, 16
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 500_000
+SIGNS = ".,;:!?"
 SAMPLES_PER_PARTITION = 100
 
 
@@ -73,67 +74,50 @@ def curve_keys(texts: pa.Array, ids: pa.Array) -> np.ndarray:
     return ((np.concatenate(keys) if keys else np.zeros(0, np.uint64)) << np.uint64(15) | spread).astype(np.int64)
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Token ids of whole texts by a tokenizer that never joins characters across white space.
 
-    Each different word is encoded once and then looked up; the table starts anew when it holds
-    ``CACHED_WORDS`` words.  Words of Latin letters up to U+024F, with at most one sign after
-    them, go straight to the model, as normalising them only changes their case.
+    Maps words met before to their ids.  At ``CACHED_WORDS`` words the table starts anew, and the
+    one before it still helps for as long again, so frequent words stay.  Words of Latin letters
+    up to U+024F go straight to the model in lower case, as nothing else in them is normalised,
+    and a sign after them is a token of its own.
     """
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
+        super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.dtype = np.uint16 if self.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         # Byte-level models write the bytes without a printable Latin-1 character from U+0100 on.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        self.letters = {b: 256 + i for i, b in enumerate(hidden)}
-        self.clear()
-
-    def clear(self) -> None:
-        self.words: dict[bytes, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-
-    def _ids(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.dtype).tobytes()
-
-    def _stem(self, stem: str) -> bytes:
-        found = self.stems.get(stem)
-        if found is None:
-            shown = stem.encode().decode("latin-1").translate(self.letters)
-            found = self.stems[stem] = self._ids([t.id for t in self.tokenizer.model.tokenize(shown)])
-        return found
-
-    def _encode(self, word: str) -> bytes:
-        return self._ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.letters = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in shown)}
+        self.before: dict[bytes, bytes] = {}
 
-    def _word(self, word: bytes) -> bytes:
+    def _ids(self, word: bytes) -> bytes:
         text = word.decode()
-        stem, sign = (text, "") if text[-1] not in ".,;:!?" else (text[:-1], text[-1])
-        if stem.isalpha() and max(stem) < "ɐ":
-            found = self._stem(stem.lower())
-            if sign:
-                found += self.stems.get(sign) or self.stems.setdefault(sign, self._encode(sign))
-        else:
-            found = self._encode(text)
+        stem = text[:-1] if text[-1] in SIGNS else text
+        if not stem.isalpha() or not (stem.isascii() or max(stem) < "\u0250"):
+            return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        lower = stem.lower()
+        if lower != text:
+            return self[lower.encode()] + (self[word[-1:]] if stem is not text else b"")
+        shown = text if text.isascii() else word.decode("latin-1").translate(self.letters)
+        return array(self.code, [t.id for t in self.tokenizer.model.tokenize(shown)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.before = dict(self)
+            self.clear()
+        found = self.before.get(word) or self._ids(word)
+        if len(word) < 64:
+            self[word] = found
         return found
 
     def encode(self, text: bytes) -> np.ndarray:
-        words, out = self.words, []
-        for word in text.split():
-            ids = words.get(word)
-            if ids is None:
-                if len(words) + len(self.stems) > CACHED_WORDS:
-                    self.clear()
-                    words = self.words
-                ids = self._word(word)
-                if len(word) < 64:
-                    words[word] = ids
-            out.append(ids)
-        return np.frombuffer(b"".join(out), self.dtype)
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), self.dtype)
 
 
 @lru_cache(maxsize=1)
