@@ -195,3 +195,43 @@ def test_lakehouse_run_from_csv_raw_zone(spark, sf0001, scratch):
     # Outside the keys with several current rows in the prior dimension, every batch key has exactly one.
     dirty = {r[0] for r in seed.where("is_current").groupBy("customer_id").count().where("count > 1").collect()}
     assert all(counts[k] == 1 for k in keys if k not in dirty)
+
+
+def test_drops_applied_one_by_one_to_a_gold_table_keep_their_history(spark, sf0001):
+    gold = run_folder(spark, "gold-case")
+    first, second = dt.date(2026, 2, 1), dt.date(2026, 2, 3)
+    dimension.scd2_apply(spark, sf0001, first, NOW, gold)
+    both = dimension.scd2_apply(spark, sf0001, second, NOW, gold)
+    seed = inputs.prior_dimension(spark, sf0001).drop("customer_sk")
+    drops = inputs.customer_drops(spark, sf0001).where(F.col("load_date").isin(first, second))
+    assert no_stamp(both) == no_stamp(history.replay(seed, drops, T1))
+    again = dimension.scd2_apply(spark, sf0001, second, NOW + dt.timedelta(hours=1), gold)
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, both.collect()))
+
+
+def test_replay_takes_late_drops_and_stops_inside_a_step(spark, sf0001, monkeypatch):
+    seed = inputs.prior_dimension(spark, sf0001).drop("customer_sk")
+    dates = [dt.date(2026, 2, d) for d in (1, 2, 3, 4, 5, 6)]
+    drops = inputs.customer_drops(spark, sf0001).where(F.col("load_date").isin(dates))
+    state = run_folder(spark, "replay-late")
+    replay.replay_drops(spark, seed, drops.where(F.col("load_date").isin(dates[0], dates[3])), state, NOW)
+    write = replay.layers.write_version
+
+    def stop_before_snapshot(*args):
+        raise InterruptedError
+
+    def stop_after_snapshot(*args):
+        write(*args)
+        raise InterruptedError
+
+    for stop in (stop_before_snapshot, stop_after_snapshot):
+        monkeypatch.setattr(replay.layers, "write_version", stop)
+        try:
+            replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=2)
+            raise AssertionError("the step must stop")
+        except InterruptedError:
+            pass
+    assert len(replay.applied_dates(spark, state)) == 4
+    monkeypatch.setattr(replay.layers, "write_version", write)
+    resumed = replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=2)
+    assert no_stamp(resumed) == no_stamp(history.replay(seed, drops, T1))

@@ -49,3 +49,19 @@ def test_point_in_time_join_with_hot_key(spark):
     assert len(got) == 404
     assert got["O1"] == "Pune" and got["O2"] == "Goa"
     assert got["X1"] == "Kota" and got["X2"] is None and got["X3"] is None and got["X4"] is None
+
+
+def test_keys_of_one_partition_and_rows_without_key_are_spread(spark):
+    from tidemark.operators.skew import SALT, hot_keys, salt_large, salt_small
+
+    facts = spark.range(20_000).select(
+        F.col("id").cast("string").alias("fact"),
+        F.when(F.col("id") < 100, "hot").when(F.col("id") > 2000, F.col("id").cast("string")).alias("key"),
+    )
+    hot = hot_keys(facts, "key", partitions=400)  # "hot" has 0.5% of the rows, twice a partition's share
+    assert hot == {"hot": 2}
+    salted = salt_large(facts, "key", hot, ["fact"])
+    assert salted.where("key = 'hot'").select(SALT).distinct().count() == 2
+    assert salted.where("key is null").select(SALT).distinct().count() > 2
+    assert salted.count() == 20_000
+    assert salt_small(spark.createDataFrame([("hot",), ("x",)], "key string"), "key", hot).count() == 3

@@ -27,7 +27,7 @@ def attach_version(
     start: str = "effective_start_date",
     end: str = "effective_end_date",
     created: str = "created_at",
-    hot_share: float = 0.01,
+    hot_share: float | None = None,
     hot: dict | None = None,
 ) -> DataFrame:
     """Facts with the ``take`` columns of the version valid at ``at`` (NULL when none).

@@ -116,6 +116,26 @@ def replay(
     return closed_rows(dim, spec).select(*cols).unionByName(prior_out.select(*cols)).unionByName(opened_out.select(*cols))
 
 
+def rebuild_keys(
+    previous: DataFrame,
+    seed: DataFrame,
+    touched: DataFrame,
+    drops: DataFrame,
+    now: dt.datetime | None = None,
+    spec: DimensionSpec = CUSTOMER_DIM,
+) -> DataFrame:
+    """``previous`` with the histories of the ``touched`` keys replayed anew from ``seed``.
+
+    This is how a drop enters that comes after later ones were applied: ``drops`` holds it and all
+    drops applied before, and the keys' histories come out as if all had come in date order.
+    ``touched`` may repeat keys; null keys are passed over.
+    """
+    keys, columns = list(spec.keys), list(spec.columns)
+    touched = touched.select(*keys).dropna().distinct()
+    rebuilt = replay(seed.select(*columns).join(touched, keys, "left_semi"), drops.join(touched, keys, "left_semi"), now, spec)
+    return previous.join(touched, keys, "left_anti").select(*columns).unionByName(rebuilt.select(*columns))
+
+
 def change_counts(dim: DataFrame, drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
     """Per drop date, in replay order: keys new, changed, unchanged and absent at that step.
 

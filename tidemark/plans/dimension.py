@@ -216,14 +216,18 @@ def scd2_apply(
 ) -> DataFrame:
     """Apply one customer drop to the type-2 dimension and rewrite it as a new snapshot.
 
-    The existing dimension is the prior warehouse dimension without its surrogate key.  The
-    result is written as a new snapshot under ``gold`` (a fresh folder by default), so the
-    previous snapshot stays readable if the write fails.  A drop with no rows changes
+    The existing dimension is the newest snapshot under ``gold``, or where there is none (as in
+    the fresh folder used by default) the prior warehouse dimension without its surrogate key.
+    The result is written as a new snapshot, so the previous one stays readable if the write
+    fails.  A drop with no rows changes
     nothing, and applying the same drop again changes nothing.
     """
     prepare(spark)
     gold = gold or run_folder(spark, "gold-dim_customer")
-    dim = _unkeyed(inputs.prior_dimension(spark, tables))
+    if layers.current_version(spark, gold) is None:
+        dim = _unkeyed(inputs.prior_dimension(spark, tables))
+    else:
+        dim = layers.read_versioned(spark, gold)
     result = scd2.apply_batch(dim, _batch(spark, tables, load_date), load_date, now or run_clock())
     version = layers.write_versioned(result, gold)
     return spark.read.parquet(layers.version_path(gold, version))
@@ -244,7 +248,6 @@ def sequence_key_assign(spark: SparkSession, tables: str, load_date: dt.date = C
         .first()[0]
     ) or 0
     applied = scd2.apply_batch(dim, _batch(spark, tables, load_date), load_date, now or run_clock(), mark_opened=True)
-    applied = applied.checkpoint(eager=True)
     fresh = assign_sequence(applied.where(F.col("_opened")).drop("customer_sk"), ["customer_id"], start=int(top) + 1)
     kept = applied.where(~F.col("_opened"))
     return kept.select(*KEYED_DIM_COLUMNS).unionByName(fresh.select(*KEYED_DIM_COLUMNS))

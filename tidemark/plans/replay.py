@@ -1,16 +1,18 @@
 """Apply customer drops one by one, durably, with a log that lets a stopped run resume.
 
 Each step reads the newest complete snapshot of the dimension, applies the next drop in
-load-date order, writes the result as a new snapshot and only then records the drop as
-applied.  After a stop, the run skips the recorded drops and continues from the newest
-snapshot.  A step that wrote its snapshot but not its record is simply applied again,
-which changes nothing because applying the same drop twice is a no-op.  Every step starts
-from files, so lineage never grows with the number of drops.
+load-date order and writes the result as a new snapshot.  The step notes its drops under the
+snapshot's number before it writes, and the note counts only once the snapshot is complete, so
+a stop at any point leaves each drop either applied and recorded or neither.  Every step
+starts from files, so lineage never grows with the number of drops.
+
+A drop that comes after later ones were applied rebuilds the histories of the keys it touches,
+so the result is always that of all drops in date order.
 
 For analyses that only need the final history, ``operators.history.replay`` computes the
 same rows in one set-based pass.  A run that has fallen behind can catch up with
 ``drops_per_step > 1``: each durable step then applies that many consecutive drops with the
-set-based replay, and records all of them once its snapshot is complete.
+set-based replay.
 """
 
 from __future__ import annotations
@@ -28,13 +30,19 @@ from tidemark.session import run_folder
 from tidemark.sources import inputs, layers, paths
 
 
-def _marker(state: str, load_date: dt.date) -> str:
-    return f"{state}/applied/load_date={load_date.isoformat()}/_DONE"
+def applied_dates(spark: SparkSession, state: str) -> set[str]:
+    """Load dates whose results are in a complete snapshot under ``state``."""
+    dates: set[str] = set()
+    for note in paths.list_dirs(spark, f"{state}/applied"):
+        if paths.exists(spark, f"{state}/dim/{note}/_SUCCESS"):
+            dates.update(n.split("=", 1)[1] for n in paths.list_dirs(spark, f"{state}/applied/{note}"))
+    return dates
 
 
-def applied_dates(spark: SparkSession, state: str) -> set[str]:
-    """Load dates already recorded as applied under ``state``."""
-    return {n.split("=", 1)[1] for n in paths.list_dirs(spark, f"{state}/applied") if n.startswith("load_date=")}
+def _next_version(spark: SparkSession, state: str) -> int:
+    """A snapshot number that neither a snapshot nor a step's note has used, finished or not."""
+    used = paths.list_dirs(spark, f"{state}/applied") + paths.list_dirs(spark, f"{state}/dim")
+    return 1 + max((int(n.split("=", 1)[1]) for n in used if n.startswith(layers.VERSION_PREFIX)), default=0)
 
 
 def replay_drops(
@@ -50,7 +58,7 @@ def replay_drops(
     """Apply every drop of ``drops`` in ascending load date, each step durable before the next.
 
     ``seed`` is the dimension before the first drop; it is written as the first snapshot
-    when ``state`` holds none.  ``stop_after`` ends the run after that many steps, the way a
+    when ``state`` holds none, and must be the same whenever a run resumes.  ``stop_after`` ends the run after that many steps, the way a
     failure would.  ``drops_per_step`` groups consecutive pending drops into one step.
     Returns the newest snapshot.
     """
@@ -67,13 +75,19 @@ def replay_drops(
             break
         current = layers.read_versioned(spark, dim_root)
         stamp = now or run_clock()
-        if len(chunk) == 1:
+        new = drops.where(F.col("load_date").isin(chunk))
+        if done and chunk[0].isoformat() < max(done):
+            known = drops.where(F.col("load_date").cast("string").isin([*done, *(d.isoformat() for d in chunk)]))
+            result = history.rebuild_keys(current, seed, new, known, stamp, spec)
+        elif len(chunk) == 1:
             result = scd2.apply_batch(current, customer_batch(drops, chunk[0], spec), chunk[0], stamp, spec)
         else:
-            result = history.replay(current, drops.where(F.col("load_date").isin(chunk)), stamp, spec)
-        version = layers.write_versioned(result, dim_root)
+            result = history.replay(current, new, stamp, spec)
+        version = _next_version(spark, state)
         for d in chunk:
-            paths.write_text(spark, _marker(state, d), str(version))
+            paths.write_text(spark, f"{state}/applied/{layers.VERSION_PREFIX}{version:06d}/load_date={d.isoformat()}/_DONE", "")
+        layers.write_version(result, dim_root, version)
+        done |= {d.isoformat() for d in chunk}
     return layers.read_versioned(spark, dim_root)
 
 

@@ -49,7 +49,6 @@ def scd2_stream(
         batch.write.mode("overwrite").parquet(f"{received}/batch_id={batch_id}")
         # The recorded lines, not the source files, feed the rest of the step.
         recorded = spark.read.schema(CUSTOMER_LINE_SCHEMA).parquet(f"{received}/batch_id={batch_id}")
-        touched = recorded.where(F.col(spec.keys[0]).isNotNull()).select(*spec.keys).distinct()
         previous = spark.read.parquet(layers.version_path(dim_root, layers.latest_version_before(spark, dim_root, version)))
         all_lines = spark.read.schema(CUSTOMER_LINE_SCHEMA).parquet(received)
         bounds = recorded.agg(F.min("load_date")).first()[0]
@@ -60,10 +59,7 @@ def scd2_stream(
         if before is None or bounds > before:
             layers.write_version(history.replay(previous, recorded, now, spec).select(*DIM_COLUMNS), dim_root, version)
             return
-        seed_rows = seed.select(*DIM_COLUMNS).join(touched, list(spec.keys), "left_semi")
-        rebuilt = history.replay(seed_rows, all_lines.join(touched, list(spec.keys), "left_semi"), now, spec)
-        kept = previous.join(touched, list(spec.keys), "left_anti")
-        layers.write_version(kept.unionByName(rebuilt.select(*DIM_COLUMNS)), dim_root, version)
+        layers.write_version(history.rebuild_keys(previous, seed, recorded, all_lines, now, spec), dim_root, version)
 
     return start_query(spark, lines.writeStream.foreachBatch(apply), checkpoint, once, state_partitions, "60 seconds")
 

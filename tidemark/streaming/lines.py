@@ -19,14 +19,14 @@ CUSTOMER_LINE_SCHEMA = StructType(list(CUSTOMER_SCHEMA.fields) + _LANDING_FIELDS
 def line_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
     """Raw lines of files arriving in ``landing``, oldest file first, ``files_per_batch`` per micro-batch.
 
-    Files keep being picked up however old they are (``maxFileAge`` is set far out), so a
-    drop that lands late is still processed.
+    Files are picked up however much older than the newest one they are (``maxFileAge`` is near
+    the largest value Spark takes), so a drop that lands late is still processed.
     """
     return (
         spark.readStream.format(fmt)
         .schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", "100000000000d")
         .option("latestFirst", "false")
         .load(landing)
     )
