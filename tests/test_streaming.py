@@ -39,12 +39,12 @@ FILES = [
 ]
 
 
-def land(spark, root):
+def land(spark, root, files=FILES):
     """One Parquet file per delivered file, modification times in delivery order."""
     landing = os.path.join(root, "landing")
     os.makedirs(landing)
     base = time.time() - 3600
-    for i, (name, modified, lines) in enumerate(FILES):
+    for i, (name, modified, lines) in enumerate(files):
         rows = [r[:6] + (r[6], f"orders/{name}.csv", modified) for r in lines]
         part = os.path.join(root, f"part-{i}")
         spark.createDataFrame(rows, ORDER_LINE_SCHEMA).coalesce(1).write.parquet(part)
@@ -104,6 +104,16 @@ def test_daily_revenue_stream_equals_batch_totals(spark, scratch):
     assert got == sorted_rows(want)
 
 
+def test_corrected_amount_leaves_the_day_total_exact(spark, scratch):
+    # Made-up lines: a mistyped huge amount is corrected in a later file.
+    line = ("O1", "C1", "P1", "2026-02-01", "1")
+    other = ("O2", "C2", "P1", "2026-02-01", "1", "5", D(2026, 2, 1))
+    files = [("f1", ts(2, 3), [(*line, "1e18", D(2026, 2, 1)), other]), ("f2", ts(3, 3), [(*line, "10", D(2026, 2, 2))])]
+    landing = land(spark, scratch, files)
+    order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
+    assert [tuple(r) for r in order_streams.read_daily_revenue(spark, f"{scratch}/daily").collect()] == [(D(2026, 2, 1), 2, 2, 15.0)]
+
+
 def test_quarantine_stream_routes_bad_lines(spark, scratch):
     landing = land(spark, scratch)
     order_streams.quarantine_stream(

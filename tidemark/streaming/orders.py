@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -88,12 +88,19 @@ def read_batches(spark: SparkSession, folder: str, columns: tuple[str, ...]) ->
     return spark.read.parquet(folder).select(*columns)
 
 
-def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Keep the winning delivery of every order id in the state store; write only what changes.
+def upsert_stream(
+    lines: DataFrame,
+    changes: str,
+    checkpoint: str,
+    once: bool = True,
+    state_partitions: int | None = None,
+    after_batch: Callable[[SparkSession, int], None] | None = None,
+) -> StreamingQuery:
+    """Keep the winning delivery of every order id in the state store; write those of touched ids.
 
     A streaming aggregation keeps, per order id, the greatest (load_date, file time, text)
-    seen so far; update mode emits just the orders whose winner changed in the micro-batch,
-    and each batch's changes land in their own folder.  ``read_upserted`` gives the table.
+    seen so far; update mode emits the winners of the orders that the micro-batch holds,
+    and each batch's rows land in their own folder, after which ``after_batch`` is called.  ``read_upserted`` gives the table.
     A late file whose rows lose the comparison changes nothing.  ``compact_upserts`` folds
     the change batches into a snapshot of the table.
     """
@@ -104,6 +111,8 @@ def upsert_stream(lines: DataFrame, changes: str, checkpoint: str, once: bool =
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select("order_id", *[F.col(f"_best.{c}").alias(c) for c in ("load_date", "file_modified_at", *ORDER_PAYLOAD)])
         out.write.mode("overwrite").parquet(f"{changes}/batch_id={batch_id}")
+        if after_batch:
+            after_batch(batch.sparkSession, batch_id)
 
     return start_query(lines.sparkSession, best.writeStream.outputMode("update").foreachBatch(write), checkpoint, once, state_partitions)
 
@@ -213,116 +222,26 @@ def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = Tr
     return start_query(lines.sparkSession, typed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once, state_partitions)
 
 
-_WINNER_FIELDS = ["load_date", "file_modified_at", *_TIE]
-_DELTA_SCHEMA = (
-    "order_date date, d_orders long, d_units long, d_units_n long, d_revenue double, d_revenue_n long"
-)
-_WINNER_STATE = (
-    "load_date date, file_modified_at timestamp, customer_id string, product_id string, order_date string, "
-    "quantity string, total_amount string, typed_date date, typed_quantity int, typed_amount double"
-)
-
-
-def _rank_key(row) -> tuple:
-    # Greatest wins, NULL lowest: (is-not-null, value) pairs compare that way.
-    return tuple((False, "") if _missing(v) else (True, v) for v in row)
-
-
-def _delta(date, qty, amount, sign: int) -> dict:
-    has_q = not _missing(qty)
-    has_a = not _missing(amount)
-    return {
-        "order_date": date,
-        "d_orders": sign,
-        "d_units": sign * int(qty) if has_q else 0,
-        "d_units_n": sign if has_q else 0,
-        "d_revenue": sign * float(amount) if has_a else 0.0,
-        "d_revenue_n": sign if has_a else 0,
-    }
-
-
-def _missing(v) -> bool:
-    return v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT
-
-
-def _state_row(row: tuple) -> tuple:
-    values = [None if _missing(v) else v for v in row]
-    if values[-2] is not None:
-        values[-2] = int(values[-2])
-    if values[-1] is not None:
-        values[-1] = float(values[-1])
-    return tuple(values)
-
-
-def _revenue_changes(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold the group's rows chunk by chunk into the winning delivery; emit the change as deltas."""
-    cols = _WINNER_FIELDS + ["typed_date", "typed_quantity", "typed_amount"]
-    old = tuple(state.get) if state.exists else None
-    best = old
-    for pdf in frames:
-        for row in pdf[cols].itertuples(index=False, name=None):
-            if best is None or _rank_key(row[: len(_WINNER_FIELDS)]) > _rank_key(best[: len(_WINNER_FIELDS)]):
-                best = tuple(row)
-    if best is None:
-        return
-    if old is not None and _rank_key(best[: len(_WINNER_FIELDS)]) == _rank_key(old[: len(_WINNER_FIELDS)]):
-        return
-    out = []
-    if old is not None and not _missing(old[-3]):
-        out.append(_delta(old[-3], old[-2], old[-1], -1))
-    if not _missing(best[-3]):
-        out.append(_delta(best[-3], best[-2], best[-1], 1))
-    state.update(_state_row(best))
-    if out:
-        yield pd.DataFrame(out)
-
-
 def daily_revenue_stream(lines: DataFrame, daily: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Per-day orders, units and revenue over the current order state, kept up to date.
 
-    A stateful step per order id keeps the winning delivery and emits a retraction of the
-    old winner and an addition of the new one whenever a delivery wins; each micro-batch
-    folds these deltas into the small per-day table, written as a snapshot named by batch
-    id.  Late rows are never dropped, and a replayed batch rewrites its own snapshot.
+    Each micro-batch merges its lines into the order table as ``upsert_stream`` does, and sums up
+    the winning deliveries into a snapshot numbered by batch.  Sums are always taken anew, as
+    taking a corrected amount off a floating-point total can lose the others.  Late rows are never
+    dropped, and a replayed batch rewrites its own changes and snapshot.
     """
-    prepared = lines.where(F.col("order_id").isNotNull()).select(
-        "order_id",
-        *_WINNER_FIELDS,
-        parse_date("order_date").alias("typed_date"),
-        parse_integer("quantity").alias("typed_quantity"),
-        parse_decimal("total_amount").alias("typed_amount"),
-    )
-    deltas = prepared.groupBy("order_id").applyInPandasWithState(
-        _revenue_changes, _DELTA_SCHEMA, _WINNER_STATE, "append", GroupStateTimeout.NoTimeout
-    )
+    changes = f"{daily}/orders"
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        version = batch_id + 1
-        previous = layers.latest_version_before(spark, daily, version)
-        totals = batch.groupBy("order_date").agg(
-            F.sum("d_orders").alias("orders"),
-            F.sum("d_units").alias("units_sum"),
-            F.sum("d_units_n").alias("units_n"),
-            F.sum("d_revenue").alias("revenue_sum"),
-            F.sum("d_revenue_n").alias("revenue_n"),
+    def total(spark: SparkSession, batch_id: int) -> None:
+        state = type_orders(_winners(spark, changes, None, batch_id)).where(F.col("order_date").isNotNull())
+        sums = state.groupBy("order_date").agg(
+            F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("units"), F.sum("total_amount").alias("revenue")
         )
-        if previous is not None:
-            totals = totals.unionByName(spark.read.parquet(layers.version_path(daily, previous)))
-        merged = totals.groupBy("order_date").agg(
-            *[F.sum(c).alias(c) for c in ("orders", "units_sum", "units_n", "revenue_sum", "revenue_n")]
-        )
-        layers.write_version(merged.where(F.col("orders") != 0), daily, version)
+        layers.write_version(sums, f"{daily}/totals", batch_id + 1)
 
-    return start_query(lines.sparkSession, deltas.writeStream.outputMode("append").foreachBatch(fold), checkpoint, once, state_partitions)
+    return upsert_stream(lines, changes, checkpoint, once, state_partitions, after_batch=total)
 
 
 def read_daily_revenue(spark: SparkSession, daily: str) -> DataFrame:
     """The newest per-day totals: sums are NULL when no row of the day had a value."""
-    snap = layers.read_versioned(spark, daily)
-    return snap.select(
-        "order_date",
-        F.col("orders").cast("bigint").alias("orders"),
-        F.when(F.col("units_n") > 0, F.col("units_sum")).cast("bigint").alias("units"),
-        F.when(F.col("revenue_n") > 0, F.col("revenue_sum")).alias("revenue"),
-    )
+    return layers.read_versioned(spark, f"{daily}/totals").select("order_date", "orders", "units", "revenue")
