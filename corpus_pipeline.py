@@ -11,31 +11,36 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.llm import content_sort, mixing, packing, quality, simhash
-from tidemark.llm.tables import stored
+from tidemark.llm.tables import stored, use_short_batches
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents drawn by importance; those unlike the texts labelled good go."""
+    use_short_batches(spark)
     return quality.resample(docs, spark.read.parquet(f"{tables}/labels.parquet"))[0]
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group of equal texts."""
+    use_short_batches(spark)
     return content_sort.drop_equal_texts(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """One document of each group whose fingerprints are at most two bits apart in steps."""
+    use_short_batches(spark)
     return simhash.drop_near_duplicates(docs, words=3, distance=2)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """A mix of one and a half times the words that are left, weighing sources 5, 2, 1 in turn."""
+    use_short_batches(spark)
     return mixing.mixed_texts(docs, weights=(5, 2, 1))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of the mix in sequences of 2048."""
+    use_short_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

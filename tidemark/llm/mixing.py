@@ -177,9 +177,10 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...], total: float = 1.5,
     mixed, (size, _, _, _, draws) = mix_sources(docs, weights, total, most_repeats, shards, seed)
     shard, place, words = (unused_name(docs, n) for n in ("draw_shard", "draw_place", "draw_words"))
     drawn = mixed.select(*docs.columns, size, F.inline(draws).alias(shard, place, words))
+    drawn = drawn.repartition(shards, shard).sortWithinPartitions(shard, place)
+    # After the shuffle, so that no task runs Python workers for this and for the shards at once.
     cut = first_words(F.when(F.col(words) < F.col(size), F.col("text")), words)
-    drawn = drawn.withColumn("text", F.when(F.col(words) < F.col(size), cut).otherwise(F.col("text")))
-    return drawn.repartition(shards, shard).sortWithinPartitions(shard, place).select(*docs.columns)
+    return drawn.withColumn("text", F.when(F.col(words) < F.col(size), cut).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:

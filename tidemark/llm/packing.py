@@ -25,7 +25,7 @@ from tidemark.llm.words import find_words, hash_words, mix, text_slices
 
 DIMENSIONS, BITS = 3, 16
 SEQUENCE_TOKENS = 2048
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 SIGNS = ".,;:!?"
 SAMPLES_PER_PARTITION = 100
 
@@ -109,7 +109,8 @@ class WordTokenizer(dict):
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
-            self.before = dict(self)
+            self.before.clear()
+            self.before.update(self)
             self.clear()
         found = self.before.get(word) or self._ids(word)
         if len(word) < 64:
@@ -144,9 +145,8 @@ def _tokens(path: str, cuts: list[int], end_id: int):
 _PIECES = "doc_id long, start long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def _pack(path: str, length: int):
+def _pack(dtype: np.dtype, length: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dtype = word_tokenizer(path).dtype
         sequence = TaskContext.get().partitionId() << 32
         waiting: list[tuple] = []  # pieces of the open sequence: doc_id, start, doc_tokens, ids
         filled = 0
@@ -181,7 +181,7 @@ def _pack(path: str, length: int):
                     rows += laid_out(waiting, [length] * (filled // length))
                     waiting = [(last_id, len(last) - rest, total, last[len(last) - rest :])] if rest else []
                     filled = rest
-                if len(rows) > 4096:
+                if len(rows) >= 256:
                     yield as_batch(rows)
                     rows = []
             yield as_batch(rows)
@@ -211,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKEN
     cuts = splitters([r[0] for r in sampled(docs, SAMPLES_PER_PARTITION * partitions).mapInArrow(sample_keys, "key long").collect()], partitions)
     tokens = docs.mapInArrow(_tokens(tokenizer, cuts, end_id), "doc_id long, key long, range int, tokens binary")
     ranged = tokens.repartitionById(partitions, F.col("range")).sortWithinPartitions("key", "doc_id").select("doc_id", "tokens")
-    return ranged.mapInArrow(_pack(tokenizer, length), _PIECES)
+    return ranged.mapInArrow(_pack(word_tokenizer(tokenizer).dtype, length), _PIECES)
 
 
 def packed_documents(spark: SparkSession, tables: str, tokenizer_folder: str | None = None) -> DataFrame:

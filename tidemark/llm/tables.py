@@ -26,6 +26,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_short_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send at most ``rows`` rows at once to Python workers, for tables of long texts.
+
+    Spark's default of 10,000 documents takes tens of megabytes on both sides of each task.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it in any case."""
     taken = {c.lower() for c in df.columns}
