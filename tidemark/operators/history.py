@@ -19,6 +19,7 @@ number of batches.  The same pieces give the per-batch classification counts.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,12 +43,13 @@ def dated_batches(drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM, up_to: d
 
 
 def _steps(batches: DataFrame, spec: DimensionSpec) -> DataFrame:
-    """Batch rows with their position per key and whether they differ from the previous one."""
+    """Batch rows with their position per key, the previous one's values, and whether they differ."""
     w = Window.partitionBy(*spec.keys).orderBy("load_date")
     prev = F.lag(F.struct(*[F.col(t) for t in spec.tracked])).over(w)
     return batches.withColumns(
         {
             "_pos": F.row_number().over(w),
+            "_before": prev,
             "_moved": ~same([F.col(t) for t in spec.tracked], [prev.getField(t) for t in spec.tracked]),
         }
     )
@@ -77,12 +79,14 @@ def replay(
     now: dt.datetime | None = None,
     spec: DimensionSpec = CUSTOMER_DIM,
     up_to: dt.date | str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The dimension after applying every drop in ascending ``load_date`` order.
 
     Equal, row for row, to applying :func:`tidemark.operators.scd2.apply_batch` once per
     drop date (apart from ``created_at``, which is ``now`` on every row this call writes or
-    closes).  ``dim`` has the unkeyed dimension columns.
+    closes).  ``dim`` has the unkeyed dimension columns.  Its further columns named in ``carry``
+    are kept on its rows and null on the versions that drops open.
     """
     cols = list(spec.columns)
     stamp = clock(now)
@@ -98,6 +102,7 @@ def replay(
         F.coalesce(F.col("_close_at"), F.col(spec.end)).alias(spec.end),
         F.when(F.col("_close_at").isNotNull(), F.lit(False)).otherwise(F.col(spec.flag)).alias(spec.flag),
         F.when(F.col("_close_at").isNotNull(), stamp).otherwise(F.col(spec.created)).alias(spec.created),
+        *carry,
     )
 
     kept_first = prior.groupBy(*spec.keys).agg(F.max("_eq_first").alias("_kept"))
@@ -112,7 +117,9 @@ def replay(
         nxt.alias(spec.end),
         nxt.isNull().alias(spec.flag),
         stamp.alias(spec.created),
+        *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in carry],
     )
+    cols += carry
     return closed_rows(dim, spec).select(*cols).unionByName(prior_out.select(*cols)).unionByName(opened_out.select(*cols))
 
 
@@ -175,3 +182,45 @@ def change_counts(dim: DataFrame, drops: DataFrame, spec: DimensionSpec = CUSTOM
         F.col("unchanged_keys").cast("bigint"),
         (before - F.col("changed_keys") - F.col("unchanged_keys")).cast("bigint").alias("absent_keys"),
     )
+
+
+def attribute_changes(dim: DataFrame, drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
+    """Per drop date and tracked column: keys whose value a drop changed, in replay order.
+
+    Only keys with current rows of which none equals the batch row count.  The batch row is
+    compared with the key's current row; where the dimension starts with several, with the one of
+    the latest start, then the latest ``created_at``, then the greatest values.
+    """
+    steps = _steps(dated_batches(drops, spec), spec)
+    prior = _prior_vs_first(dim, _summary(steps, spec), spec)
+    per_key = prior.groupBy(*spec.keys).agg(
+        F.max("_eq_first").alias("_kept"), F.max(F.struct(spec.start, spec.created, *spec.tracked)).alias("_latest")
+    )
+    later = F.col("_pos") > 1
+    changed = F.when(later, F.col("_moved")).otherwise(~F.col("_kept"))
+
+    def moved(column: str):
+        before = F.when(later, F.col(f"_before.{column}")).otherwise(F.col(f"_latest.{column}"))
+        return F.count(F.when(changed & ~F.col(column).eqNullSafe(before), 1)).alias(column)
+
+    counts = steps.join(per_key, list(spec.keys), "left").groupBy("load_date").agg(*[moved(c) for c in spec.tracked])
+    daily = drops.select("load_date").distinct().join(counts, "load_date", "left").na.fill(0, list(spec.tracked))
+    return daily.unpivot("load_date", list(spec.tracked), "column_name", "changed_keys")
+
+
+def repair(dim: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
+    """``dim`` with one unbroken chain of versions per key, ending in a single current one.
+
+    Of versions with the same start the one with the latest end stays (an open one first), then
+    the latest ``created_at``, the greatest surrogate key and the greatest values.  A version equal
+    to the one before it is dropped.  Each then ends where the next one starts.  Rows without a
+    key are left out, and repairing again changes nothing.
+    """
+    order = ["_open", spec.end, spec.created, spec.surrogate]
+    single = latest_per_key(dim.withColumn("_open", F.col(spec.end).isNull()), [*spec.keys, spec.start], order, spec.tracked)
+    by_start = Window.partitionBy(*spec.keys).orderBy(spec.start)
+    before = F.lag(F.struct(*spec.tracked)).over(by_start)
+    repeats = before.isNotNull() & same([F.col(t) for t in spec.tracked], [before.getField(t) for t in spec.tracked])
+    chain = single.withColumn("_repeats", repeats).where(~F.col("_repeats"))
+    chain = chain.withColumn(spec.end, F.lead(spec.start).over(by_start))
+    return chain.withColumn(spec.flag, F.col(spec.end).isNull()).select(*spec.keyed_columns)

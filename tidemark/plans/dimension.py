@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import hash_key
 from tidemark.operators import history, scd2
-from tidemark.operators.dedupe import customer_batch, latest_staged, only_date
+from tidemark.operators.dedupe import customer_batch, latest_staged, only_date, typed_order_state
 from tidemark.operators.sequence import assign_sequence
 from tidemark.plans.common import AS_OF_DATE, CUSTOMER_LOAD_DATE, prepare, run_clock
 from tidemark.schemas import CUSTOMER_COLUMNS, DIM_COLUMNS, KEYED_DIM_COLUMNS
@@ -319,3 +319,86 @@ def replayed_history(spark: SparkSession, tables: str, now: dt.datetime | None =
     """The full type-2 history after every drop, computed in one set-based pass."""
     dim = _unkeyed(inputs.prior_dimension(spark, tables))
     return history.replay(dim, inputs.customer_drops(spark, tables), now or run_clock())
+
+
+def customer_attribute_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Per customer drop and tracked column: customers whose value changed against the dimension as it then stood."""
+    prepare(spark)
+    return history.attribute_changes(_unkeyed(inputs.prior_dimension(spark, tables)), inputs.customer_drops(spark, tables))
+
+
+def dim_history_repair(spark: SparkSession, tables: str, gold: str | None = None) -> DataFrame:
+    """Rewrite the dimension so that each customer has one chain of versions ending in a current one.
+
+    Repairs the newest snapshot under ``gold``, or where there is none the prior warehouse
+    dimension.  The result is a new snapshot, so a failed write leaves the old one readable.
+    """
+    prepare(spark)
+    gold = gold or run_folder(spark, "repaired-dim_customer")
+    stored = layers.current_version(spark, gold) is not None
+    dim = layers.read_versioned(spark, gold) if stored else inputs.prior_dimension(spark, tables)
+    version = layers.write_versioned(history.repair(dim), gold)
+    return spark.read.parquet(layers.version_path(gold, version))
+
+
+def customers_per_state_over_time(spark: SparkSession, tables: str) -> DataFrame:
+    """The number of customers in each state, one row per day on which it changed.
+
+    Of a customer's overlapping versions in one state, each counts only from where the earlier
+    ones end, so the customer counts once.  Arrivals and departures are summed per state and day
+    before they are accumulated, so a state's running total covers as many rows as there are days.
+    """
+    prepare(spark)
+    far = F.lit("9999-12-31").cast("date")
+    versions = replayed_history(spark, tables).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "state", F.col("effective_start_date").alias("start"), F.coalesce("effective_end_date", far).alias("end")
+    )
+    earlier = Window.partitionBy("customer_id", "state").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    stays = versions.withColumn("start", F.greatest("start", F.max("end").over(earlier))).where(F.col("start") < F.col("end"))
+    arrives = F.struct(F.col("start").alias("from_date"), F.lit(1).alias("change"))
+    leaves = F.struct(F.col("end").alias("from_date"), F.lit(-1).alias("change"))
+    moves = stays.select("state", F.inline(F.array(arrives, leaves))).where(F.col("from_date") < far)
+    daily = moves.groupBy("state", "from_date").agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+    total = F.sum("change").over(Window.partitionBy("state").orderBy("from_date"))
+    return daily.select("state", "from_date", total.alias("customers"))
+
+
+def dim_inferred_members(spark: SparkSession, tables: str, now: dt.datetime | None = None) -> DataFrame:
+    """The full history plus placeholder versions for customers who ordered before their first one.
+
+    A placeholder runs from the customer's first order to its first version, or stays open where
+    the dimension does not know the customer, so that every dated order finds a version.
+    """
+    prepare(spark)
+    now = now or run_clock()
+    kept = run_folder(spark, "history")
+    layers.write_layer(replayed_history(spark, tables, now), kept)
+    known = layers.read_layer(spark, kept)
+    orders = typed_order_state(inputs.order_drops(spark, tables)).where("customer_id is not null and order_date is not null")
+    first_orders = orders.groupBy("customer_id").agg(F.min("order_date").alias("effective_start_date"))
+    first_versions = known.groupBy("customer_id").agg(F.min("effective_start_date").alias("effective_end_date"))
+    early = first_orders.join(first_versions, "customer_id", "left").where(
+        F.col("effective_end_date").isNull() | (F.col("effective_start_date") < F.col("effective_end_date"))
+    )
+    unknown = {c: F.lit(None).cast("string") for c in CUSTOMER_COLUMNS if c != "customer_id"}
+    placeholders = early.withColumns(unknown | {"is_current": F.col("effective_end_date").isNull(), "created_at": scd2.clock(now)})
+    both = known.withColumn("is_inferred", F.lit(False)).unionByName(placeholders.withColumn("is_inferred", F.lit(True)))
+    return both.select(*DIM_COLUMNS, "is_inferred")
+
+
+def keyed_history(spark: SparkSession, tables: str, now: dt.datetime | None = None) -> DataFrame:
+    """The full history with surrogate keys, and ``precedence`` among versions of the same start.
+
+    Versions of the prior dimension keep their key.  Those that drops open are numbered after the
+    largest sequence key in use, by start and then customer id, whatever the partitioning.
+    """
+    dim = inputs.prior_dimension(spark, tables)
+    top = dim.where(F.col("customer_sk").between(1, SEQUENCE_KEY_CEILING)).agg(F.max("customer_sk")).first()[0] or 0
+    carry = {"prior_created_at": F.col("created_at"), "opened_by_drop": F.lit(False)}
+    versions = history.replay(
+        dim.withColumns(carry), inputs.customer_drops(spark, tables), now or run_clock(), carry=["customer_sk", *carry]
+    ).withColumn("opened_by_drop", F.col("opened_by_drop").isNull())
+    opened = assign_sequence(versions.where("opened_by_drop").drop("customer_sk"), ["effective_start_date", "customer_id"], start=top + 1)
+    every = versions.where("not opened_by_drop").unionByName(opened)
+    precedence = F.struct("opened_by_drop", "prior_created_at", "customer_sk")
+    return every.select(*KEYED_DIM_COLUMNS, precedence.alias("precedence"))

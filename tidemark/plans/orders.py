@@ -12,7 +12,7 @@ from tidemark.operators.asof import attach_version
 from tidemark.operators.dedupe import typed_order_state
 from tidemark.operators.skew import hot_keys
 from tidemark.plans.common import join_bounded, prepare
-from tidemark.plans.dimension import replayed_history
+from tidemark.plans.dimension import keyed_history, replayed_history
 from tidemark.schemas import ORDER_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sources import inputs, layers
@@ -264,6 +264,43 @@ def orders_with_customer_version(spark: SparkSession, tables: str) -> DataFrame:
     return attach_version(facts, versions, "order_id", "customer_id", "order_date", ["city", "state"], hot=hot)
 
 
+def orders_with_customer_version_sk(spark: SparkSession, tables: str) -> DataFrame:
+    """Each dated order with the surrogate key and start of the customer version valid on its date.
+
+    Among valid versions the latest start wins, then one that a drop opened, then the latest
+    written and the greatest key.  Orders without a valid version stay, with nulls.
+    """
+    prepare(spark)
+    drops = inputs.order_drops(spark, tables)
+    state = typed_order_state(drops).where(F.col("order_date").isNotNull()).drop("load_date")
+    hot = hot_keys(drops.select("customer_id"), "customer_id")
+    found = attach_version(
+        state, keyed_history(spark, tables), "order_id", "customer_id", "order_date", ["customer_sk", "effective_start_date"], created="precedence", hot=hot
+    )
+    return found.select(*ORDER_COLUMNS, "customer_sk", F.col("effective_start_date").alias("version_start"))
+
+
+def customer_cohort_retention(spark: SparkSession, tables: str) -> DataFrame:
+    """Of the customers who first ordered in a week, how many ordered again in each later week.
+
+    Orders are first reduced to one row per customer and week, map-side, so a customer with very
+    many orders weighs no more than the weeks it ordered in.
+    """
+    prepare(spark)
+    state = typed_order_state(inputs.order_drops(spark, tables)).where("customer_id is not null and order_date is not null")
+    weeks = state.select("customer_id", F.trunc("order_date", "week").alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("customer_id"))
+    active = weeks.withColumn("cohort_week", cohort).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("customers"))).over(Window.partitionBy("cohort_week"))
+    return active.withColumn("cohort_size", size).select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"),
+        "cohort_size",
+        "customers",
+        (F.col("customers") / F.col("cohort_size")).alias("retention"),
+    )
+
+
 def sales_by_state(spark: SparkSession, tables: str) -> DataFrame:
     """Monthly orders and revenue per customer state, using the state valid on the order date."""
     joined = orders_with_customer_version(spark, tables)

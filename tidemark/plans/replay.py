@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import history, scd2
 from tidemark.operators.dedupe import customer_batch
-from tidemark.plans.common import prepare, run_clock
+from tidemark.plans.common import LATE_LOAD_DATE, prepare, run_clock
 from tidemark.schemas import CUSTOMER_DIM, DIM_COLUMNS, DimensionSpec
 from tidemark.session import run_folder
 from tidemark.sources import inputs, layers, paths
@@ -39,9 +39,9 @@ def applied_dates(spark: SparkSession, state: str) -> set[str]:
     return dates
 
 
-def _next_version(spark: SparkSession, state: str) -> int:
+def _next_version(spark: SparkSession, state: str, notes: str = "applied") -> int:
     """A snapshot number that neither a snapshot nor a step's note has used, finished or not."""
-    used = paths.list_dirs(spark, f"{state}/applied") + paths.list_dirs(spark, f"{state}/dim")
+    used = paths.list_dirs(spark, f"{state}/{notes}") + paths.list_dirs(spark, f"{state}/dim")
     return 1 + max((int(n.split("=", 1)[1]) for n in used if n.startswith(layers.VERSION_PREFIX)), default=0)
 
 
@@ -99,4 +99,46 @@ def scd2_replay(spark: SparkSession, tables: str, state: str | None = None, now:
     return replay_drops(spark, seed, drops, state or run_folder(spark, "replay"), now)
 
 
-__all__ = ["applied_dates", "replay_drops", "scd2_replay"]
+def roll_forward(spark: SparkSession, seed: DataFrame, drops: DataFrame, state: str, now: dt.datetime | None = None) -> DataFrame:
+    """The dimension after all of ``drops``, from the newest recorded snapshot that can be built on.
+
+    Each snapshot is recorded with the load dates it contains.  One can be built on if it lacks no
+    drop up to its last date; a drop that arrives late thus rules out those taken without it, and
+    only the drops from there on are applied, in one pass.  Without such a snapshot the start is
+    ``seed``.  Returns the result, which is itself recorded unless nothing was left to apply.
+    """
+    # One value per drop date, and one short list of dates per snapshot.
+    dates = sorted(r[0].isoformat() for r in drops.select("load_date").distinct().collect())
+    start, contained = seed.select(*CUSTOMER_DIM.columns), []
+    for name in paths.list_dirs(spark, f"{state}/contains"):
+        held = paths.read_text(spark, f"{state}/contains/{name}/dates").split()
+        if len(held) >= len(contained) and held == dates[: len(held)] and paths.exists(spark, f"{state}/dim/{name}/_SUCCESS"):
+            start, contained = spark.read.parquet(f"{state}/dim/{name}"), held
+    left = dates[len(contained) :]
+    if not left:
+        return start
+    result = history.replay(start, drops.where(F.col("load_date") >= F.lit(left[0]).cast("date")), now or run_clock())
+    version = _next_version(spark, state, "contains")
+    paths.write_text(spark, f"{state}/contains/{layers.VERSION_PREFIX}{version:06d}/dates", "\n".join(dates))
+    layers.write_version(result, f"{state}/dim", version)
+    return spark.read.parquet(layers.version_path(f"{state}/dim", version))
+
+
+def dim_replay_from_checkpoint(
+    spark: SparkSession, tables: str, late: dt.date = LATE_LOAD_DATE, state: str | None = None, now: dt.datetime | None = None
+) -> DataFrame:
+    """The full history where the drop of ``late`` arrives after all others, at the cost of the drops since.
+
+    Runs before and after that date record their snapshots under ``state``; the last run starts
+    from the one that precedes the late drop.
+    """
+    prepare(spark)
+    state = state or run_folder(spark, "snapshots")
+    seed, drops = inputs.prior_dimension(spark, tables), inputs.customer_drops(spark, tables)
+    day = F.lit(late.isoformat()).cast("date")
+    for arrived in (drops.where(F.col("load_date") < day), drops.where(F.col("load_date") != day)):
+        roll_forward(spark, seed, arrived, state, now)
+    return roll_forward(spark, seed, drops, state, now)
+
+
+__all__ = ["applied_dates", "dim_replay_from_checkpoint", "replay_drops", "roll_forward", "scd2_replay"]
