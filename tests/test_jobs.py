@@ -3,10 +3,12 @@
 import datetime as dt
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import T1
 from tidemark.operators import history
+from tidemark.operators.dedupe import typed_order_state
 from tidemark.plans import dimension, lakehouse, orders, replay, warehouse
 from tidemark.session import run_folder
 from tidemark.sources import inputs
@@ -235,3 +237,54 @@ def test_replay_takes_late_drops_and_stops_inside_a_step(spark, sf0001, monkeypa
     monkeypatch.setattr(replay.layers, "write_version", write)
     resumed = replay.replay_drops(spark, seed, drops, state, NOW, drops_per_step=2)
     assert no_stamp(resumed) == no_stamp(history.replay(seed, drops, T1))
+
+
+def test_orders_merged_drop_by_drop_equal_all_at_once(spark, sf0001):
+    table = run_folder(spark, "orders-case")
+    dates = [r[0] for r in inputs.order_drops(spark, sf0001).select("load_date").distinct().collect()]
+    for date in sorted(dates)[:4]:
+        merged = orders.orders_latest(spark, sf0001, table, date)
+    rows = no_stamp(merged)
+    assert rows == no_stamp(typed_order_state(inputs.order_drops(spark, sf0001).where(F.col("load_date").isin(sorted(dates)[:4]))))
+    assert no_stamp(orders.orders_latest(spark, sf0001, table, sorted(dates)[1])) == rows
+
+
+def test_silver_loads_from_csv_and_keeps_the_table_on_a_wrong_header(spark, sf0001, scratch):
+    from tidemark.schemas import CUSTOMER_COLUMNS, ORDER_COLUMNS
+    from tidemark.sources import bronze
+
+    first, second = dt.date(2026, 2, 1), dt.date(2026, 2, 2)
+    drops = inputs.customer_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-01").cast("date"))
+    bronze.land_batch(drops.select(*CUSTOMER_COLUMNS), scratch, "customers", first)
+    swapped = [CUSTOMER_COLUMNS[1], CUSTOMER_COLUMNS[0], *CUSTOMER_COLUMNS[2:]]
+    bronze.land_batch(drops.select(*swapped), scratch, "customers", second)
+    silver = lakehouse.load_silver_customers(spark, scratch, f"{scratch}/silver", first, first)
+    rows = sorted(map(repr, silver.collect()))
+    assert rows == sorted(map(repr, drops.select(*CUSTOMER_COLUMNS, "load_date").collect()))
+    for date in (second, dt.date(2026, 2, 15)):  # a wrong header, and no drop
+        with pytest.raises(Exception):
+            lakehouse.load_silver_customers(spark, scratch, f"{scratch}/silver", date, first)
+    assert sorted(map(repr, lakehouse.layers.read_versioned(spark, f"{scratch}/silver").collect())) == rows
+
+    lines = inputs.order_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-10").cast("date"))
+    bronze.land_batch(lines.select(*ORDER_COLUMNS), scratch, "orders", dt.date(2026, 2, 10))
+    typed = lakehouse.load_silver_orders(spark, scratch, f"{scratch}/silver-orders", dt.date(2026, 2, 10), NOW)
+    assert no_stamp(typed) == no_stamp(lakehouse.silver_order_rows(lines, NOW))
+
+
+def test_snapshot_run_replaces_gold_with_the_drop(spark, sf0001):
+    gold = lakehouse.lakehouse_snapshot_run(spark, sf0001, run_date=dt.date(2026, 3, 1), now=NOW)
+    drop = inputs.customer_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-01").cast("date"))
+    want = [tuple(r) + (dt.date(2026, 3, 1), None, True) for r in drop.select("customer_id", "first_name", "last_name", "email", "city", "state").collect()]
+    assert no_stamp(gold) == sorted(want, key=repr)
+
+
+def test_failed_reload_keeps_the_batch_as_it_was(spark, sf0001):
+    wh = warehouse.Warehouse(spark, run_folder(spark, "reload-case"))
+    rows = warehouse.staged_order_rows(inputs.order_drops(spark, sf0001).where(F.col("load_date") == F.lit("2026-02-10").cast("date")))
+    warehouse.staging.replace_batch(rows, wh.stg_orders)
+    before = no_stamp(spark.table(wh.stg_orders))
+    broken = rows.withColumn("product_id", F.when(F.col("quantity").isNull(), F.raise_error(F.lit("stopped"))).otherwise(F.col("product_id")))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.staging.replace_batch(broken, wh.stg_orders)
+    assert before and no_stamp(spark.table(wh.stg_orders)) == before

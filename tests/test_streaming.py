@@ -66,19 +66,19 @@ def sorted_rows(df):
 
 def test_upsert_stream_equals_batch_state(spark, scratch):
     landing = land(spark, scratch)
-    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
     got = order_streams.read_upserted(spark, f"{scratch}/changes")
     assert sorted_rows(got) == sorted_rows(typed_order_state(all_lines(spark)))
     # Restarting on the same checkpoint with no new files changes nothing.
-    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
     assert sorted_rows(order_streams.read_upserted(spark, f"{scratch}/changes")) == sorted_rows(got)
 
 
 def test_silver_stream_keeps_every_line_once(spark, scratch):
     landing = land(spark, scratch)
-    q = order_streams.silver_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/silver", f"{scratch}/cp")
+    q = order_streams.silver_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/silver", f"{scratch}/cp")
     q.awaitTermination()
-    order_streams.silver_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/silver", f"{scratch}/cp").awaitTermination()
+    order_streams.silver_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/silver", f"{scratch}/cp").awaitTermination()
     silver = order_streams.read_silver(spark, f"{scratch}/silver")
     assert silver.count() == 8
     assert silver.where(F.col("created_at").isNull()).count() == 0
@@ -87,7 +87,7 @@ def test_silver_stream_keeps_every_line_once(spark, scratch):
 
 def test_dedup_stream_passes_first_arrival(spark, scratch):
     landing = land(spark, scratch)
-    order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
+    order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
     got = {r["order_id"]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
     assert sorted(got) == ["O1", "O2", "O3", "O4"]
     assert got["O1"]["quantity"] == 2 and got["O3"]["product_id"] == "P1"
@@ -95,7 +95,7 @@ def test_dedup_stream_passes_first_arrival(spark, scratch):
 
 def test_daily_revenue_stream_equals_batch_totals(spark, scratch):
     landing = land(spark, scratch)
-    order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
+    order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
     got = sorted_rows(order_streams.read_daily_revenue(spark, f"{scratch}/daily"))
     state = typed_order_state(all_lines(spark)).where(F.col("order_date").isNotNull())
     want = state.groupBy("order_date").agg(
@@ -110,14 +110,14 @@ def test_corrected_amount_leaves_the_day_total_exact(spark, scratch):
     other = ("O2", "C2", "P1", "2026-02-01", "1", "5", D(2026, 2, 1))
     files = [("f1", ts(2, 3), [(*line, "1e18", D(2026, 2, 1)), other]), ("f2", ts(3, 3), [(*line, "10", D(2026, 2, 2))])]
     landing = land(spark, scratch, files)
-    order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
+    order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
     assert [tuple(r) for r in order_streams.read_daily_revenue(spark, f"{scratch}/daily").collect()] == [(D(2026, 2, 1), 2, 2, 15.0)]
 
 
 def test_quarantine_stream_routes_bad_lines(spark, scratch):
     landing = land(spark, scratch)
     order_streams.quarantine_stream(
-        line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/silver", f"{scratch}/q", f"{scratch}/cp"
+        line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/silver", f"{scratch}/q", f"{scratch}/cp"
     ).awaitTermination()
     bad = spark.read.parquet(f"{scratch}/q").collect()
     reasons = sorted(tuple(r["reasons"]) for r in bad)
@@ -154,10 +154,10 @@ def test_customer_stream_handles_late_drop(spark, scratch):
     held = os.path.join(scratch, "held.parquet")
     os.link(late, held)
     os.unlink(late)
-    customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
+    customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA, 1), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
     os.link(held, late)
     os.utime(late, (time.time(), time.time()))
-    customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
+    customer_streams.scd2_stream(line_stream(spark, landing, CUSTOMER_LINE_SCHEMA, 1), seed, f"{scratch}/state", f"{scratch}/cp").awaitTermination()
     got = customer_streams.read_dimension(spark, f"{scratch}/state")
     everything = spark.createDataFrame([r for f in files for r in f], CUSTOMER_LINE_SCHEMA)
     want = history.replay(seed, everything)
@@ -176,10 +176,10 @@ def test_streams_resume_after_stop_without_repeats(spark, scratch):
     os.unlink(os.path.join(landing, last))
 
     def run_all():
-        lines_ = line_stream(spark, landing, ORDER_LINE_SCHEMA)
+        lines_ = line_stream(spark, landing, ORDER_LINE_SCHEMA, 1)
         order_streams.silver_stream(lines_, f"{scratch}/silver", f"{scratch}/cp-silver").awaitTermination()
-        order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/daily", f"{scratch}/cp-daily").awaitTermination()
-        order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), f"{scratch}/firsts", f"{scratch}/cp-dedup").awaitTermination()
+        order_streams.daily_revenue_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/daily", f"{scratch}/cp-daily").awaitTermination()
+        order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/firsts", f"{scratch}/cp-dedup").awaitTermination()
 
     run_all()
     assert order_streams.read_silver(spark, f"{scratch}/silver").count() == 6
@@ -203,12 +203,37 @@ def test_upsert_compaction_then_more_changes(spark, scratch):
     os.link(os.path.join(landing, last), held)
     os.unlink(os.path.join(landing, last))
     changes, table = f"{scratch}/changes", f"{scratch}/orders"
-    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), changes, f"{scratch}/cp").awaitTermination()
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), changes, f"{scratch}/cp").awaitTermination()
     assert order_streams.compact_upserts(spark, changes, table) == 2
     os.link(held, os.path.join(landing, last))
     os.utime(os.path.join(landing, last), (time.time(), time.time()))
-    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA), changes, f"{scratch}/cp").awaitTermination()
+    order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), changes, f"{scratch}/cp").awaitTermination()
     want = sorted_rows(typed_order_state(all_lines(spark)))
     assert sorted_rows(order_streams.read_upserted(spark, changes, table)) == want
     order_streams.compact_upserts(spark, changes, table)
     assert sorted_rows(order_streams.read_upserted(spark, changes, table)) == want
+
+
+def test_streams_give_the_same_rows_at_any_number_of_files_per_batch(spark, scratch):
+    landing = land(spark, scratch)
+    found = []
+    for many in (1, 100):
+        root = f"{scratch}/by-{many}"
+        starts = {
+            "changes": order_streams.upsert_stream,
+            "silver": order_streams.silver_stream,
+            "firsts": order_streams.dedup_stream,
+            "daily": order_streams.daily_revenue_stream,
+        }
+        for name, start in starts.items():
+            start(line_stream(spark, landing, ORDER_LINE_SCHEMA, many), f"{root}/{name}", f"{root}/cp-{name}").awaitTermination()
+        order_streams.quarantine_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, many), f"{root}/clean", f"{root}/bad", f"{root}/cp-bad").awaitTermination()
+        tables = [
+            order_streams.read_upserted(spark, f"{root}/changes"),
+            order_streams.read_silver(spark, f"{root}/silver").drop("created_at"),
+            spark.read.parquet(f"{root}/firsts"),
+            order_streams.read_daily_revenue(spark, f"{root}/daily"),
+            spark.read.parquet(f"{root}/bad").drop("batch_id"),
+        ]
+        found.append([sorted_rows(t) for t in tables])
+    assert found[0] == found[1]

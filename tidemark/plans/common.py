@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
 from tidemark.session import apply_defaults
 
 # Default batch dates of the jobs: the first customer drop, a mid-month order drop that was
@@ -18,9 +15,6 @@ SCAN_LOAD_DATE = dt.date(2026, 2, 16)
 LATE_LOAD_DATE = dt.date(2026, 2, 20)
 AS_OF_DATE = dt.date(2025, 12, 1)
 
-# Largest side, in rows, that a join may broadcast after counting it.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def run_clock() -> dt.datetime:
     """One reading of the clock, shared by every table a run writes."""
@@ -29,14 +23,3 @@ def run_clock() -> dt.datetime:
 
 def prepare(spark) -> None:
     apply_defaults(spark)
-
-
-def join_bounded(big: DataFrame, small: DataFrame, on: list[str] | Column, how: str, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join, broadcasting ``small`` only when a count proves it has at most ``limit`` rows.
-
-    Beyond the limit the join is a shuffle join, where adaptive execution splits a skewed
-    partition of ``big``.
-    """
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

@@ -19,7 +19,7 @@ from tidemark.functions.casts import type_orders
 from tidemark.operators import scd2
 from tidemark.operators.dedupe import customer_batch, only_date
 from tidemark.plans.common import CUSTOMER_LOAD_DATE, ORDER_LOAD_DATE, prepare, run_clock
-from tidemark.schemas import CUSTOMER_COLUMNS, DIM_COLUMNS, DIM_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
+from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, DIM_COLUMNS, DIM_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
 from tidemark.session import run_folder
 from tidemark.sources import bronze, inputs, layers
 from tidemark.sources.bronze import MissingBatchError
@@ -158,6 +158,24 @@ def fact_orders(spark: SparkSession, tables: str, load_date: dt.date = ORDER_LOA
     return spark.read.parquet(lake.gold_fact)
 
 
+def load_silver_customers(spark: SparkSession, raw_zone: str, silver: str, load_date: dt.date, run_date: dt.date | None = None) -> DataFrame:
+    """Load one customer drop of a CSV raw zone into the silver table and return the table.
+
+    The drop is read under the declared text columns.  A missing drop, or a file whose header
+    differs from them, fails and leaves the table as it was, since each load is a new snapshot.
+    """
+    raw = bronze.read_batch(spark, raw_zone, "customers", CUSTOMER_SCHEMA, load_date)
+    layers.write_versioned(silver_customer_rows(raw, run_date or run_clock().date()), silver)
+    return layers.read_versioned(spark, silver)
+
+
+def load_silver_orders(spark: SparkSession, raw_zone: str, silver: str, load_date: dt.date, now: dt.datetime | None = None) -> DataFrame:
+    """Load one order drop of a CSV raw zone into the silver table, as ``load_silver_customers`` does."""
+    raw = bronze.read_batch(spark, raw_zone, "orders", ORDER_TEXT_SCHEMA, load_date)
+    layers.write_versioned(silver_order_rows(raw, now or run_clock()), silver)
+    return layers.read_versioned(spark, silver)
+
+
 def lakehouse_run(
     spark: SparkSession,
     tables: str,

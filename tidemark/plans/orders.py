@@ -2,30 +2,44 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.casts import order_failures, parse_date, parse_decimal, parse_integer
+from tidemark.functions.casts import order_failures, parse_date, parse_decimal, parse_integer, type_orders
 from tidemark.functions.keys import hash_key
 from tidemark.operators import scd2
 from tidemark.operators.asof import attach_version
-from tidemark.operators.dedupe import typed_order_state
+from tidemark.operators.dedupe import latest_per_key, only_date, typed_order_state
 from tidemark.operators.skew import hot_keys
-from tidemark.plans.common import join_bounded, prepare
+from tidemark.plans.common import prepare
 from tidemark.plans.dimension import keyed_history, replayed_history
-from tidemark.schemas import ORDER_COLUMNS
+from tidemark.schemas import ORDER_COLUMNS, ORDER_PAYLOAD
 from tidemark.session import run_folder
 from tidemark.sources import inputs, layers
 
 
-def orders_latest(spark: SparkSession, tables: str) -> DataFrame:
-    """Every order drop upserted by order id: the latest delivery of each order, typed.
+def merge_orders(drops: DataFrame, table: str) -> DataFrame:
+    """Merge deliveries into the order table by order id and return the table, typed.
 
-    Latest load_date wins, then the latest file time, then the greatest text.  The rule is
-    a maximum, so merging drops one by one or all at once, or re-merging one, gives the same rows.
+    Latest load_date wins, then the latest file time, then the greatest text.  The rule is a
+    maximum, so merging drops one by one or all at once, or merging one again, gives the same rows.
+    Each merge writes a new snapshot of the table; a failed one leaves the last readable.
     """
+    spark, fields = drops.sparkSession, ["order_id", "load_date", "file_modified_at", *ORDER_PAYLOAD]
+    rows = drops.select(*fields)
+    if layers.current_version(spark, table) is not None:
+        rows = layers.read_versioned(spark, table).select(*fields).unionByName(rows)
+    layers.write_versioned(latest_per_key(rows, ["order_id"], ["load_date", "file_modified_at"], ORDER_PAYLOAD), table)
+    return type_orders(layers.read_versioned(spark, table), keep=("load_date",))
+
+
+def orders_latest(spark: SparkSession, tables: str, table: str | None = None, load_date: dt.date | None = None) -> DataFrame:
+    """Every order drop, or the one of ``load_date``, merged into the order table at ``table``."""
     prepare(spark)
-    return typed_order_state(inputs.order_drops(spark, tables))
+    drops = inputs.order_drops(spark, tables)
+    return merge_orders(drops if load_date is None else only_date(drops, load_date), table or run_folder(spark, "orders"))
 
 
 def daily_sales(spark: SparkSession, tables: str) -> DataFrame:
@@ -172,7 +186,7 @@ def orphan_orders(spark: SparkSession, tables: str) -> DataFrame:
     orders = inputs.order_drops(spark, tables).where(F.col("customer_id").isNotNull())
     ids = orders.select("customer_id").distinct()
     orphan_ids = ids.join(_known_customer_ids(spark, tables), "customer_id", "left_anti")
-    lines = join_bounded(orders, orphan_ids, ["customer_id"], "left_semi")
+    lines = orders.join(orphan_ids, "customer_id", "left_semi")
     return lines.select("order_id", "customer_id", "load_date", "source_file")
 
 
@@ -208,7 +222,7 @@ def fact_key_mismatch(spark: SparkSession, tables: str) -> DataFrame:
     current_keys = scd2.current_rows(inputs.prior_dimension(spark, tables)).select("customer_sk").distinct()
     ids = orders.select("customer_id").distinct().withColumn("customer_sk", hash_key("customer_id"))
     missing = ids.join(current_keys, "customer_sk", "left_anti")
-    lines = join_bounded(orders, missing, ["customer_id"], "inner")
+    lines = orders.join(missing, "customer_id")
     return lines.select("order_id", "customer_id", "customer_sk", "load_date")
 
 

@@ -16,8 +16,10 @@ ORDER_LINE_SCHEMA = StructType(list(ORDER_TEXT_SCHEMA.fields) + _LANDING_FIELDS)
 CUSTOMER_LINE_SCHEMA = StructType(list(CUSTOMER_SCHEMA.fields) + _LANDING_FIELDS)
 
 
-def line_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1, fmt: str = "parquet") -> DataFrame:
-    """Raw lines of files arriving in ``landing``, oldest file first, ``files_per_batch`` per micro-batch.
+def line_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 100, fmt: str = "parquet") -> DataFrame:
+    """Raw lines of files arriving anywhere below ``landing``, oldest first, ``files_per_batch`` per micro-batch.
+
+    The streams of this package give the same final rows however the files fall into batches.
 
     Files are picked up however much older than the newest one they are (``maxFileAge`` is near
     the largest value Spark takes), so a drop that lands late is still processed.
@@ -28,5 +30,6 @@ def line_stream(spark: SparkSession, landing: str, schema: StructType, files_per
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "100000000000d")
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .load(landing)
     )
