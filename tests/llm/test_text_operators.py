@@ -168,7 +168,8 @@ def test_splitting_tree_keeps_quotas():
 
 
 def test_mix_meets_its_targets(docs):
-    mixed, (size, source_size, target, taken, draws) = mixing.mix_sources(docs, (5, 2, 1), shards=4)
+    mixed, (size, source_size, target, taken, draws), shards = mixing.mix_sources(docs, (5, 2, 1), shards=4)
+    assert shards == 4
     rows = mixed.collect()
     assert len(rows) == docs.count() and rows == mixed.collect()
     for source in {r["source"] for r in rows}:

@@ -25,7 +25,8 @@ from tidemark.llm.tables import unused_name
 from tidemark.llm.words import find_words, text_slices
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCK_WORDS = 10_000
+BLOCK_WORDS = 40_000  # numpy divides at most 10**9 blocks at once, here 40 trillion words
+SHARD_WORDS = 40_000_000  # about 250 MB of text, what one task shuffles and writes
 ROWS_PER_BUCKET = 2_000
 
 
@@ -124,13 +125,14 @@ def mix_sources(
     most_repeats: float = 2.0,
     shards: int = 64,
     seed: int = 1,
-) -> tuple[DataFrame, list[str]]:
-    """``docs`` with what the mix takes of each row, and the names of the added columns.
+) -> tuple[DataFrame, list[str], int]:
+    """``docs`` with what the mix takes of each row, the names of the added columns, and the number of shards.
 
     ``docs`` needs doc_id, text and source.  Added are the row's size in words, its source's size
     and target, the words taken (repeats counted), and the draws: an array of (shard, place,
     words), where place orders a shard and words counts from the start of the text.  The same
-    input and seed give the same mix.
+    input and seed give the same mix.  There are at least ``shards`` shards, and more where they
+    would pass ``SHARD_WORDS`` words.
 
     A null text has no words and nothing is drawn from it; a null source is a source of its own.
     Rows with the same doc_id are taken as different documents.  Existing columns stay, and added
@@ -148,6 +150,7 @@ def mix_sources(
     sources = sorted(sizes, key=lambda s: (s is None, s or ""))
     facts = [(s, i, sizes[s], float(targets[s])) for i, s in enumerate(sources)]
     table = F.broadcast(docs.sparkSession.createDataFrame(facts, f"{known} string, {number} int, {source_size} long, {target} double"))
+    shards = max(shards, ceil(sum(targets.values()) / SHARD_WORDS))
     shard_of = _shard_finder(_deal([round(targets[s]) for s in sources], shards, seed))
 
     # Running sums of words within a bucket, and of whole buckets before it: no source is one group.
@@ -166,7 +169,7 @@ def mix_sources(
         copies.append(F.struct(shard.alias("shard"), F.xxhash64(order, F.lit(i)).alias("place"), words.alias("words")))
     placed = placed.withColumn(draws, F.filter(F.array(*copies), lambda d: d["words"] > 0))
     placed = placed.withColumn(taken, F.aggregate(draws, F.lit(0).cast("long"), lambda n, d: n + d["words"]))
-    return placed.select(*docs.columns, *names), names
+    return placed.select(*docs.columns, *names), names, shards
 
 
 def mixed_texts(docs: DataFrame, weights: tuple[float, ...], total: float = 1.5, most_repeats: float = 2.0, shards: int = 64, seed: int = 1) -> DataFrame:
@@ -174,7 +177,7 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...], total: float = 1.5,
 
     The one document of a source that the target cuts keeps its first words.
     """
-    mixed, (size, _, _, _, draws) = mix_sources(docs, weights, total, most_repeats, shards, seed)
+    mixed, (size, _, _, _, draws), shards = mix_sources(docs, weights, total, most_repeats, shards, seed)
     shard, place, words = (unused_name(docs, n) for n in ("draw_shard", "draw_place", "draw_words"))
     drawn = mixed.select(*docs.columns, size, F.inline(draws).alias(shard, place, words))
     drawn = drawn.repartition(shards, shard).sortWithinPartitions(shard, place)
@@ -186,5 +189,5 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...], total: float = 1.5,
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """What a mix of 150% of the corpus, weighing sources 5, 2, 1 in turn, takes of each document."""
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "source")
-    mixed, (size, source_size, target, taken, draws) = mix_sources(docs, weights=(5, 2, 1))
+    mixed, (size, source_size, target, taken, draws), _ = mix_sources(docs, weights=(5, 2, 1))
     return mixed.select("doc_id", size, source_size, target, taken, F.transform(draws, lambda d: d["shard"]).alias("shards"))
