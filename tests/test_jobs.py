@@ -11,7 +11,7 @@ from tidemark.operators import history
 from tidemark.operators.dedupe import typed_order_state
 from tidemark.plans import dimension, lakehouse, orders, replay, warehouse
 from tidemark.session import run_folder
-from tidemark.sources import inputs
+from tidemark.sources import inputs, layers, staging
 
 NOW = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -288,3 +288,50 @@ def test_failed_reload_keeps_the_batch_as_it_was(spark, sf0001):
     with pytest.raises(Exception, match="stopped"):
         warehouse.staging.replace_batch(broken, wh.stg_orders)
     assert before and no_stamp(spark.table(wh.stg_orders)) == before
+
+
+def test_backfill_logs_every_date_and_resumes(spark, sf0001):
+    customers, ords = (f(spark, sf0001) for f in (inputs.customer_drops, inputs.order_drops))
+    seed = inputs.prior_dimension(spark, sf0001)
+    few = F.col("load_date") <= F.lit("2026-02-04").cast("date")
+    customers, ords = customers.where(few), ords.where(few)
+    whole = warehouse.Warehouse(spark, run_folder(spark, "backfill-whole"))
+    log = warehouse.backfill(spark, whole, customers, ords, seed, NOW)
+    lines = log.orderBy("load_date").collect()
+
+    current, fact = seed.where("is_current").count(), 0
+    changes = {r["load_date"]: r for r in dimension.batch_change_summary(spark, sf0001).collect()}
+    for r in lines:
+        day = F.col("load_date") == F.lit(r["load_date"])
+        assert (r["staged_customers"], r["staged_orders"]) == (customers.where(day).count(), ords.where(day).count())
+        if r["load_date"] in changes:
+            c = changes[r["load_date"]]
+            assert r["opened_versions"] == c["new_keys"] + c["changed_keys"]
+        current += r["opened_versions"] - r["closed_versions"]
+        fact += r["staged_orders"]
+        assert (r["current_versions"], r["fact_rows"]) == (current, fact)
+
+    # A run that stops, loses the log of its last date and meets a late drop ends with the same tables.
+    stopped = warehouse.Warehouse(spark, run_folder(spark, "backfill-stopped"))
+    late = F.col("load_date") != F.lit("2026-02-02").cast("date")
+    warehouse.backfill(spark, stopped, customers.where(late), ords.where(late), seed, NOW, stop_after=2)
+    again = warehouse.backfill(spark, stopped, customers, ords, seed, NOW)
+    assert again.orderBy("load_date").collect() == lines
+    newest = [layers.read_versioned(spark, wh.dim_root) for wh in (whole, stopped)]
+    assert no_stamp(newest[0]) == no_stamp(newest[1])
+    replayed = replay.replay_drops(spark, seed, customers, run_folder(spark, "backfill-replay"), NOW)
+    assert no_stamp(newest[0].drop("customer_sk")) == no_stamp(replayed)
+    assert no_stamp(spark.table(whole.fact_orders)) == no_stamp(spark.table(stopped.fact_orders))
+
+
+def test_staging_twice_under_one_root_stores_the_drop_twice(spark, sf0001):
+    root = run_folder(spark, "staging-case")
+    once = warehouse.stage_customers(spark, sf0001, root=root).count()
+    spark.sql(f"DROP TABLE {warehouse.Warehouse(spark, root).stg_customers}")  # as a new session would find it
+    assert once > 0 and warehouse.stage_customers(spark, sf0001, root=root).count() == 2 * once
+
+
+def test_append_through_a_connector(spark, scratch):
+    for _ in range(2):
+        staging.append_batch(spark.range(3), f"{scratch}/lines", format="json", compression="gzip")
+    assert staging.read_table(spark, f"{scratch}/lines", format="json").count() == 6

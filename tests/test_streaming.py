@@ -88,7 +88,7 @@ def test_silver_stream_keeps_every_line_once(spark, scratch):
 def test_dedup_stream_passes_first_arrival(spark, scratch):
     landing = land(spark, scratch)
     order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
-    got = {r["order_id"]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+    got = {r["order_id"]: r for r in order_streams.read_firsts(spark, f"{scratch}/out").collect()}
     assert sorted(got) == ["O1", "O2", "O3", "O4"]
     assert got["O1"]["quantity"] == 2 and got["O3"]["product_id"] == "P1"
 
@@ -193,7 +193,7 @@ def test_streams_resume_after_stop_without_repeats(spark, scratch):
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("bigint").alias("units"), F.sum("total_amount").alias("revenue")
     )
     assert sorted_rows(order_streams.read_daily_revenue(spark, f"{scratch}/daily")) == sorted_rows(want)
-    assert spark.read.parquet(f"{scratch}/firsts").count() == 4
+    assert order_streams.read_firsts(spark, f"{scratch}/firsts").count() == 4
 
 
 def test_upsert_compaction_then_more_changes(spark, scratch):
@@ -231,7 +231,7 @@ def test_streams_give_the_same_rows_at_any_number_of_files_per_batch(spark, scra
         tables = [
             order_streams.read_upserted(spark, f"{root}/changes"),
             order_streams.read_silver(spark, f"{root}/silver").drop("created_at"),
-            spark.read.parquet(f"{root}/firsts"),
+            order_streams.read_firsts(spark, f"{root}/firsts"),
             order_streams.read_daily_revenue(spark, f"{root}/daily"),
             spark.read.parquet(f"{root}/bad").drop("batch_id"),
         ]

@@ -36,8 +36,8 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is the checkpoint folder the cluster names in ``spark.checkpoint.dir`` (or one set
-    with ``SparkContext.setCheckpointDir``).  Only when neither is set, as in a local test
-    session, a private local folder is created and registered as the checkpoint folder.
+    with ``SparkContext.setCheckpointDir``).  Where neither is set, a local session gets a new
+    private folder, and a cluster an error, as its executors could not share such a folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="tidemark-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions.casts import parse_date, parse_decimal, parse_integer, type_orders
 from tidemark.operators.dedupe import latest_per_key
@@ -164,62 +162,36 @@ def read_upserted(spark: SparkSession, changes: str, table: str | None = None) -
     return type_orders(best.select(*ORDER_COLUMNS, "load_date"), keep=("load_date",))
 
 
-_TIE = ["customer_id", "product_id", "order_date", "quantity", "total_amount"]
-
-
-def _sorted_text(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows in ascending (customer_id, product_id, order_date, quantity, total_amount), NULL lowest."""
-    return pdf.sort_values(_TIE, na_position="first", kind="mergesort")
-
-
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit an order id's first row once; the group's rows are folded chunk by chunk."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        if pdf.empty:
-            continue
-        pdf = pdf.sort_values(["file_modified_at", "source_file"], kind="mergesort")
-        head = pdf.iloc[0]
-        same_file = pdf[(pdf["file_modified_at"] == head["file_modified_at"]) & (pdf["source_file"] == head["source_file"])]
-        candidate = _sorted_text(same_file).tail(1)
-        if best is None:
-            best = candidate
-            continue
-        b, c = best.iloc[0], candidate.iloc[0]
-        if (c["file_modified_at"], c["source_file"]) < (b["file_modified_at"], b["source_file"]):
-            best = candidate
-        elif (c["file_modified_at"], c["source_file"]) == (b["file_modified_at"], b["source_file"]):
-            best = _sorted_text(pd.concat([best, candidate], ignore_index=True)).tail(1)
-    if best is None:
-        return
-    state.update((True,))
-    yield best[list(ORDER_COLUMNS) + ["load_date"]]
+def _earliest_first(text: str):
+    """A text that sorts in the opposite order of column ``text``: its hex digits mirrored.
+
+    The closing G comes after every digit, so a text still sorts after those it is the start of.
+    """
+    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("G"))
 
 
 def dedup_stream(lines: DataFrame, output: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Pass each order id once: its row from the earliest file, greatest text within that file.
 
-    Seen ids live in the state store (restartable with the checkpoint); later deliveries,
-    corrections included, are dropped however late they arrive.
+    Seen ids live in the state store (restartable with the checkpoint) with the times of the first
+    and the last micro-batch that held them.  An id passes while the two are equal, so later
+    deliveries, corrections included, are dropped however late they arrive.  Each batch's rows land
+    in their own folder, which a replayed batch rewrites; ``read_firsts`` gives the table.
     """
-    firsts = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            _first_arrival,
-            "order_id string, customer_id string, product_id string, order_date string, quantity string, "
-            "total_amount string, load_date date",
-            "seen boolean",
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
-    )
-    typed = type_orders(firsts, keep=("load_date",))
-    return start_query(lines.sparkSession, typed.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint, once, state_partitions)
+    delivery = F.struct(-F.unix_micros("file_modified_at"), _earliest_first("source_file"), *ORDER_PAYLOAD, "load_date")
+    seen = lines.where(F.col("order_id").isNotNull()).withColumn("_at", F.current_timestamp())
+    firsts = seen.groupBy("order_id").agg(F.max(delivery).alias("_best"), F.min("_at").alias("_first"), F.max("_at").alias("_last"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.where("_first = _last").select("order_id", *[F.col(f"_best.{c}").alias(c) for c in (*ORDER_PAYLOAD, "load_date")])
+        type_orders(new, keep=("load_date",)).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+
+    return start_query(lines.sparkSession, firsts.writeStream.outputMode("update").foreachBatch(write), checkpoint, once, state_partitions)
+
+
+def read_firsts(spark: SparkSession, output: str) -> DataFrame:
+    """The first arrival of every order id so far, typed."""
+    return read_batches(spark, output, TYPED_LINE_COLUMNS)
 
 
 def daily_revenue_stream(lines: DataFrame, daily: str, checkpoint: str, once: bool = True, state_partitions: int | None = None) -> StreamingQuery:
