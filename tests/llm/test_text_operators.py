@@ -231,6 +231,20 @@ def test_main_text_of_pages(spark):
     assert texts[5] == "The & title\n\nFirst bold"
 
 
+def plain_main_text(page: str) -> list[str]:
+    tree, blocks = html_text.learnt_tree(), html_text.page_blocks(page)
+    return [b.text for b, f in zip(blocks, html_text.block_features(blocks)) if html_text.is_main(tree, f)]
+
+
+@pytest.mark.parametrize("kind", ["article", "div"])
+def test_short_text_beside_links_is_kept(kind):
+    links = "<ul>" + "".join(f"<li><a href=/{i}>Story {i}</a>" for i in range(5)) + "</ul>"
+    long = "Dogs bark at night. " * 12
+    page = f"{links}<{kind}><h1>Why do dogs bark at night?</h1><p><a href=/ann>Ann Lee</a><p>{long}<p>They sleep by day.</{kind}>{links}"
+    found = plain_main_text(page)
+    assert [t for t in found if t != "Ann Lee"] == ["Why do dogs bark at night?", long.strip(), "They sleep by day."]
+
+
 @pytest.mark.parametrize("operator", ["groups", "fingerprints", "languages", "scores", "mix", "pieces"])
 def test_empty_tables(spark, operator):
     empty = spark.createDataFrame([], COLUMNS)

@@ -124,13 +124,18 @@ def page_blocks(page: str) -> list[Block]:
     return [Block(t, n, min(1.0, k / n), (1 if inside else -1) if any_article else 0, int(bad)) for t, n, k, inside, bad in blocks]
 
 
-FEATURES = ("place", "boilerplate", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after")
+FEATURES = ("place", "boilerplate", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "text_beside")
 
 
 def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """``FEATURES`` of each block; beyond the first and last there are no words."""
+    """``FEATURES`` of each block; beyond the first and last there are no words.
+
+    ``text_beside`` is the number of words outside links in the neighbour that has more of them.
+    It tells a short line of a text from a label among links.
+    """
     sizes = [(0, 0.0), *((b.words, b.link_density) for b in blocks), (0, 0.0)]
-    return [(b.place, b.boilerplate, *sizes[i + 1], *sizes[i], *sizes[i + 2]) for i, b in enumerate(blocks)]
+    text = [words * (1 - links) for words, links in sizes]
+    return [(b.place, b.boilerplate, *sizes[i + 1], *sizes[i], *sizes[i + 2], max(text[i], text[i + 2])) for i, b in enumerate(blocks)]
 
 
 def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6) -> tuple | bool:
