@@ -245,6 +245,21 @@ def test_short_text_beside_links_is_kept(kind):
     assert [t for t in found if t != "Ann Lee"] == ["Why do dogs bark at night?", long.strip(), "They sleep by day."]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='page with-sidebar'>{article}<div class=sidebar><p>{other}</div></div>",
+        "<form id=aspnetForm action=/>{article}<div class=sidebar><p>{other}</div></form>",
+        "<main><div id=searchPage>{article}</div><section id=comments><article><p>{other} {other} {other}</article></section></main>",
+        "<form><div><h1>On dogs</h1><p>{text}<p>Dogs bark.</div><div class=sidebar><p>{other}</div></form>",
+    ],
+)
+def test_containers_around_the_article_are_layout(page):
+    text, other = "Dogs bark at night, and cats do not. " * 4, "Read what we wrote about the many birds of this town. " * 2
+    article = f"<article><h1>On dogs</h1><p>{text}<section id=discussion title='Hidden class=ad'><p>Dogs bark.</section><form><p>Your name</form></article>"
+    assert plain_main_text(page.format(article=article, text=text, other=other)) == ["On dogs", text.strip(), "Dogs bark."]
+
+
 @pytest.mark.parametrize("operator", ["groups", "fingerprints", "languages", "scores", "mix", "pieces"])
 def test_empty_tables(spark, operator):
     empty = spark.createDataFrame([], COLUMNS)

@@ -27,20 +27,25 @@ INLINE = "a abbr acronym b bdi bdo big br cite code data del dfn em font i img i
 #: Elements that hold blocks and are followed to their end.
 CONTAINERS = "article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul"
 #: Elements, roles, and words in class names and ids that mark boilerplate.
-BOILERPLATE_TAGS = "aside dialog footer form menu nav"
-BOILERPLATE_ROLES = "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar"
+BOILERPLATE_TAGS = "aside dialog footer menu nav"
+BOILERPLATE_ROLES = "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar"
 BOILERPLATE_NAMES = (
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer discussion "
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "disqus footer gdpr login menu modal nav navbar navigation newsletter notice notices notification overlay pager pagination popup promo promoted "
     "promotion recommended related replies responses search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget widgets"
 )
-#: These too, but not inside an article, where they hold its title.
-PAGE_HEADER_NAMES = "header masthead topbar"
+#: These too, but not inside an article, where they hold its title or a section of it.
+OUTER_NAMES = "discussion header masthead topbar"
+#: Of these names, those of texts about an article, which can be articles themselves.
+REPLY_NAMES = "comment comments discussion disqus recommended related replies responses"
+#: A class name that begins so tells what else a page has, as in "with-sidebar".
+LAYOUT_PREFIXES = "has no with without"
 
 _unread, _inline, _containers = set(UNREAD.split()), set(INLINE.split()), set(CONTAINERS.split())
-_tags, _roles, _names, _headers = (set(x.split()) for x in (BOILERPLATE_TAGS, BOILERPLATE_ROLES, BOILERPLATE_NAMES, PAGE_HEADER_NAMES))
+_tags, _roles, _names, _outer = (set(x.split()) for x in (BOILERPLATE_TAGS, BOILERPLATE_ROLES, BOILERPLATE_NAMES, OUTER_NAMES))
+_replies, _layout = set(REPLY_NAMES.split()), set(LAYOUT_PREFIXES.split())
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-_NAME = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -52,36 +57,72 @@ class Block(NamedTuple):
     boilerplate: int
 
 
-def _is_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _tags or (tag == "header" and not in_article):
-        return True
-    for name, *values in _NAME.findall(attributes):
-        name, value = name.lower(), "".join(values)
-        if name == "hidden" or (name == "aria-hidden" and value == "true") or (name == "style" and re.search(r"display\s*:\s*none", value)):
-            return True
-        if name == "role" and value.lower() in _roles:
-            return True
-        if name in ("class", "id"):
-            words = {w.lower() for w in _WORDS.findall(value)}
-            if words & _names or (words & _headers and not in_article):
-                return True
-    return False
+#: What an element says about the text in it: nothing, that it's boilerplate unless the page's
+#: article or most of the page lies in it too, or that it's boilerplate.
+PLAIN, FORM, NAMED, BOILERPLATE = range(4)
+
+
+class Element(NamedTuple):
+    tag: str
+    parent: int
+    article: int  # the nearest article around it or itself, 0 for none
+    kind: int
+
+
+def _kind(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    if tag in _tags or (tag == "header" and not in_article) or "hidden" in attributes or attributes.get("aria-hidden") == "true":
+        return BOILERPLATE
+    if re.search(r"display\s*:\s*none", attributes.get("style", "")) or attributes.get("role", "").lower() in _roles:
+        return BOILERPLATE
+    words = set()
+    for name in f"{attributes.get('class', '')} {attributes.get('id', '')}".split():
+        parts = [w.lower() for w in _WORDS.findall(name)]
+        if parts and (len(parts) == 1 or parts[0] not in _layout):
+            words.update(parts)
+    found = words & (_names if in_article else _names | _outer)
+    if found & _replies:
+        return BOILERPLATE
+    return NAMED if found else FORM if tag == "form" or attributes.get("role", "").lower() == "form" else PLAIN
+
+
+def _in_boilerplate(elements: list[Element], words: list[int]) -> list[bool]:
+    """Whether the text directly in each element is boilerplate; ``words`` are those directly in it.
+
+    Forms and named containers around the page's article, the one with the most words, are its
+    layout.  So is a form around most of a page.
+    """
+    bad, own, held = [False] * len(elements), [0] * len(elements), list(words)
+    for i, e in enumerate(elements[1:], 1):
+        bad[i] = bad[e.parent] or e.kind == BOILERPLATE
+        own[e.article] += 0 if bad[i] else words[i]
+    for i in range(len(elements) - 1, 0, -1):
+        held[elements[i].parent] += held[i]
+    around, at = set(), max(range(1, len(own)), key=own.__getitem__, default=0) if any(own[1:]) else 0
+    while at:
+        around.add(at)
+        at = elements[at].parent
+    for i, e in enumerate(elements[1:], 1):
+        layout = i in around or (e.kind == FORM and 2 * held[i] > held[0])
+        bad[i] = bad[e.parent] or e.kind == BOILERPLATE or (e.kind != PLAIN and not layout)
+    return bad
 
 
 def page_blocks(page: str) -> list[Block]:
     """The text blocks of a page in order; white space within a block is one space."""
-    blocks: list[tuple[str, int, int, int, int]] = []
+    blocks: list[tuple[str, int, int, int]] = []  # text, words, words in links, element
     parts: list[str] = []
     linked: list[str] = []
-    open_elements: list[tuple[str, bool, bool]] = []  # name, boilerplate, article
-    in_link = any_article = False
+    elements, own_words = [Element("", 0, 0, PLAIN)], [0]  # the first is the page
+    open_elements = [0]
+    in_link = False
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = text.count(" ") + 1
             link_words = len(html.unescape(" ".join(linked)).split())
-            blocks.append((text, words, link_words, any(e[2] for e in open_elements), any(e[1] for e in open_elements)))
+            blocks.append((text, words, link_words, open_elements[-1]))
+            own_words[open_elements[-1]] += words
         parts.clear()
         linked.clear()
 
@@ -112,16 +153,23 @@ def page_blocks(page: str) -> list[Block]:
         if tag not in _containers:
             continue
         if not closing:
-            inside = any(e[2] for e in open_elements)
-            article = tag in ("article", "main") or "articleBody" in attributes
-            any_article |= article
-            open_elements.append((tag, _is_boilerplate(tag, attributes, inside or article), article))
-        elif any(e[0] == tag for e in open_elements):
-            while open_elements.pop()[0] != tag:
+            named = {}
+            for name, *values in _ATTRIBUTE.findall(attributes):
+                named.setdefault(name.lower(), "".join(values))
+            parent = open_elements[-1]
+            is_article = tag in ("article", "main") or "articleBody" in named.get("itemprop", "").split()
+            article = len(elements) if is_article else elements[parent].article
+            open_elements.append(len(elements))
+            elements.append(Element(tag, parent, article, _kind(tag, named, article > 0)))
+            own_words.append(0)
+        elif any(elements[i].tag == tag for i in open_elements):
+            while elements[open_elements.pop()].tag != tag:
                 pass
     read(page[at:])
     end_block()
-    return [Block(t, n, min(1.0, k / n), (1 if inside else -1) if any_article else 0, int(bad)) for t, n, k, inside, bad in blocks]
+    bad = _in_boilerplate(elements, own_words)
+    any_article = any(e.article for e in elements)
+    return [Block(t, n, min(1.0, k / n), (1 if elements[i].article else -1) if any_article else 0, int(bad[i])) for t, n, k, i in blocks]
 
 
 FEATURES = ("place", "boilerplate", "words", "link_density", "words_before", "link_density_before", "words_after", "link_density_after", "text_beside")
