@@ -129,6 +129,15 @@ def test_importance_draw_prefers_good_texts(spark):
     assert quality.resample(table.where("false"), labels)[0].count() == 0
 
 
+def test_toxic_texts_are_not_drawn(spark):
+    rng = random.Random(2)
+    # Made-up insults, one in every fifth of otherwise good texts.
+    rows = [(i, " ".join([*rng.choices(ENGLISH, k=80), "" if i % 5 else rng.choice(["Moron!", "idiot"]), *rng.choices(ENGLISH, k=80)])) for i in range(400)]
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400) if i % 7], "doc_id long, quality int, toxic int")
+    drawn, _ = quality.resample(spark.createDataFrame(rows, "doc_id long, text string"), labels)
+    assert {r["doc_id"] for r in drawn.collect()} == {i for i in range(400) if i % 5}
+
+
 def test_language_model_scores(spark, docs):
     from collections import Counter
     from math import log10

@@ -6,6 +6,9 @@ the largest sums draws documents without replacement in proportion to their weig
 
 A text counts as words and pairs of neighbouring words, with letters and punctuation apart and
 A-Z lower-cased.  A word that repeats the one before it counts as one common repeat mark.
+
+Few words make a text toxic, which hardly changes its weight.  So words that come almost only in
+texts labelled toxic, and too often for chance, are learnt apart, and texts with one are drawn last.
 """
 
 from __future__ import annotations
@@ -17,12 +20,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import kth_largest, stored
+from tidemark.llm.tables import Tally, kth_largest, stored
 from tidemark.llm.words import Words, find_words, hash_words, mix, text_slices
 
 BUCKETS = 1 << 16
 #: Texts weigh as if they had this many words, so that none is drawn or left for its length.
 WEIGHED_WORDS = 50
+#: Added to the log weight of toxic texts.
+TOXIC_LOG_WEIGHT = -1000.0
+#: One toxic word decides about a text, so nearly all labelled texts with it must be toxic.
+TOXIC_SHARE = 0.95
+#: Least likelihood ratio statistic of a toxic word; chance reaches it once in 20 million words.
+LEAST_EVIDENCE = 30.0
 _REPEAT = np.uint64(0xA5A5A5A5)
 
 
@@ -66,7 +75,73 @@ def log_ratios(counted: DataFrame, smoothing: float) -> np.ndarray:
     return np.log((good + smoothing) / (expected + smoothing))
 
 
-def _weigher(ratios: np.ndarray):
+def _count_texts_with_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tally = Tally()
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for columns in tally.drain():
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "toxic", "texts"])
+
+    for batch in batches:
+        toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
+        for row, end, data, offsets in text_slices(batch.column(0)):
+            words = find_words(data, offsets, punctuation_apart=True)
+            hashes, text = hash_words(words).view(np.int64), np.repeat(np.arange(row, end), words.per_text)
+            order = np.lexsort((text, hashes))
+            hashes, text = hashes[order], text[order]
+            new = np.ones(len(hashes), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+            tally.add(hashes[new], toxic[text[new]], np.ones(new.sum(), np.int64))
+            if tally.full():
+                yield from rows()
+    yield from rows()
+
+
+def _places_in(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where ``hashes`` has a value of the sorted array ``known``."""
+    return np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes)
+
+
+def toxic_words(labelled: DataFrame) -> np.ndarray:
+    """Sorted hashes of the words that tell toxic texts, from ``labelled`` (text, toxic).
+
+    Copies of a toxic text would make all its rare words look toxic.  So words found by the texts
+    they come in must also stand out by the different words before their first place in each
+    text, which copies share.
+    """
+    toxic, texts = labelled.agg(F.count_if("toxic"), F.count(F.lit(1))).first()
+    if not 0 < toxic < texts:
+        return np.zeros(0, np.int64)
+
+    def standing_out(counts: DataFrame) -> np.ndarray:
+        share, clean = F.col("toxic") / F.col("n"), F.col("n") - F.col("toxic")
+        evidence = F.col("toxic") * F.log(share * (texts / toxic)) + F.when(clean > 0, clean * F.log((1 - share) * (texts / (texts - toxic)))).otherwise(0.0)
+        found = counts.where((share >= TOXIC_SHARE) & (2 * evidence >= LEAST_EVIDENCE)).select("word").collect()
+        return np.sort(np.array([row["word"] for row in found], np.int64))
+
+    counts = labelled.mapInArrow(_count_texts_with_words, "word long, toxic long, texts long")
+    likely = standing_out(counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("n")))
+    if not len(likely):
+        return likely
+
+    def words_before(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            toxic = batch.column(1).to_numpy(zero_copy_only=False)
+            for row, end, data, offsets in text_slices(batch.column(0)):
+                words = find_words(data, offsets, punctuation_apart=True)
+                hashes = hash_words(words).view(np.int64)
+                at = _places_in(likely, hashes) if len(hashes) else np.zeros(0, np.int64)
+                text = np.repeat(np.arange(row, end), words.per_text)[at]
+                first = np.unique(np.stack([text, hashes[at]]), axis=1, return_index=True)[1]
+                at, text = at[first], text[first]
+                columns = hashes[at], np.r_[0, hashes][at], toxic[text]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "before", "toxic"])
+
+    pairs = labelled.mapInArrow(words_before, "word long, before long, toxic boolean").distinct()
+    return standing_out(pairs.groupBy("word").agg(F.count_if("toxic").alias("toxic"), F.count(F.lit(1)).alias("n")))
+
+
+def _weigher(ratios: np.ndarray, toxic: np.ndarray):
     @F.arrow_udf("double")
     def log_weight(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
@@ -76,21 +151,25 @@ def _weigher(ratios: np.ndarray):
                 single, pair = ngram_buckets(words)
                 sums = np.r_[0.0, np.cumsum(ratios[single] + ratios[pair])]
                 out[row:end] = (sums[words.first[1:]] - sums[words.first[:-1]]) * WEIGHED_WORDS / np.maximum(1, words.per_text)
+                if len(toxic) and len(words.starts):
+                    found = _places_in(toxic, hash_words(words).view(np.int64))
+                    out[row + np.unique(np.searchsorted(words.first, found, side="right") - 1)] += TOXIC_LOG_WEIGHT
             yield pa.array(out)
 
     return log_weight
 
 
-def _labelled(docs: DataFrame, labels: DataFrame, id_column: str, bound: int) -> DataFrame:
-    """``docs`` with ``good``: whether a label calls the document good and not toxic.
+def _labelled(docs: DataFrame, labels: DataFrame, id_column: str, bound: int) -> tuple[DataFrame, DataFrame]:
+    """All texts with ``good``, whether a label calls them good and not toxic; labelled ones with ``toxic``.
 
     About ``bound`` labels are used at most, chosen by hash, which also bounds the broadcast.
     """
     share = min(1.0, bound / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
-    good = chosen.groupBy(id_column).agg((F.min("quality") == 1).alias("a"), (F.max(F.coalesce("toxic", F.lit(0))) == 0).alias("b"))
-    good = good.where("a and b").select(F.col(id_column).alias("_good_id"))
-    return docs.join(F.broadcast(good), F.col(id_column) == F.col("_good_id"), "left").select("text", F.col("_good_id").isNotNull().alias("good"))
+    chosen = chosen.groupBy(F.col(id_column).alias("_id")).agg((F.min("quality") == 1).alias("a"), (F.max(F.coalesce("toxic", F.lit(0))) == 0).alias("b"))
+    good = chosen.where("a and b").select(F.col("_id").alias("_good_id"))
+    all_texts = docs.join(F.broadcast(good), F.col(id_column) == F.col("_good_id"), "left").select("text", F.col("_good_id").isNotNull().alias("good"))
+    return all_texts, docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select("text", (~F.col("b")).alias("toxic"))
 
 
 def resample(
@@ -109,12 +188,14 @@ def resample(
     ``size`` documents are drawn; by default as many as have a log weight of at least
     ``least_log_weight``.  The scores hold doc_id, log_weight, draw_key and selected.
 
+    Texts with a word that tells toxic texts are drawn after all others, so by default not at all.
+
     A null or empty text weighs 1 (log weight 0).  Rows with the same doc_id get the same noise;
     rows that tie at the last place are all drawn.  Without usable labels the ratio is one
     everywhere and the draw is uniform.  An empty table gives empty results.
     """
-    ratios = log_ratios(_labelled(docs, labels, "doc_id", label_rows), smoothing)
-    weight = _weigher(ratios)(F.col("text"))
+    all_texts, labelled = _labelled(docs, labels, "doc_id", label_rows)
+    weight = _weigher(log_ratios(all_texts, smoothing), toxic_words(labelled))(F.col("text"))
     uniform = (F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     noise = -F.log(-F.log(uniform))
     scores = stored(docs.select("doc_id", weight.alias("log_weight"), noise.alias("noise")), "importance")
