@@ -40,6 +40,12 @@ def test_trie_equals_listing_all_prefixes(spark):
         rows += [(conv_id, n, role, text, 1, "x") for n, (role, text) in zip(numbers, turns)]
         conversations[conv_id] = tuple((role or "", text or "") for role, text in turns)
     rows.append((None, 1, "user", "nobody's turn", 1, "x"))
+    # Long ones: alone, in copies, beside one that ends where they go on, and apart only late.
+    long = [("user", f"turn {i}") for i in range(40)]
+    other = [("assistant", "hm")] * 9
+    for conv_id, turns in {80: other + long, 81: other + long, 82: other, 83: other[:8], 84: long[:20] + [("user", "no")], 85: long, 86: long[1:], 87: long[1:17]}.items():
+        rows += [(conv_id, n, role, text, 1, "x") for n, (role, text) in enumerate(turns)]
+        conversations[conv_id] = tuple(turns)
     conversations |= {70: (), 71: ()}
     table = spark.createDataFrame(rows, COLUMNS).repartition(5)
     turnless = spark.createDataFrame([(70,), (71,), (5,)], "conv_id long")

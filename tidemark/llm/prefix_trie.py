@@ -5,6 +5,10 @@ deepest nodes up: conversations that end at a depth join the nodes that were lef
 all lose their last turn and are grouped again.  Each node's sums are complete when it is
 grouped, so finding nodes and summing over their subtrees is one pass.
 
+Few conversations are very long, and none needs a step per turn: from the depth where it is the
+only one left, up to copies of itself, its nodes follow from its own turns.  Those are written
+down at once, and the steps begin below them.
+
 A turn is known by a digest of its role and text, and a node by its turns' digests in a row.  So
 no text is shuffled, equal conversations merge before the shuffle, and stripping the last turn
 cuts off the last digest.
@@ -17,12 +21,14 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tables import stored
 
 DIGEST = 16  # bytes kept of a turn's SHA-256
+FIRST_CUT = 8
+SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
 
 
 def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
@@ -39,23 +45,70 @@ def conversation_paths(turns: DataFrame, conversations: DataFrame | None = None)
     return ordered.select("conv_id", path.alias("path"), F.col("said")["size"].alias("sizes"), F.size("said").alias("depth"))
 
 
-def trie_nodes(paths: DataFrame) -> DataFrame:
-    """All nodes of the trie of ``paths`` with their sums: one grouping for each depth, the deepest first."""
+def distinct_paths(paths: DataFrame) -> DataFrame:
+    """Different ``paths`` with their smallest conv_id, n_convs, and ``cut``: a depth from which no other path goes along.
+
+    ``cut`` is the first such depth among 8, 16, 32 and so on, or the path's own depth.
+    """
+    distinct = stored(paths.groupBy("path", "sizes", "depth").agg(F.min("conv_id").alias("conv_id"), F.count(F.lit(1)).alias("n_convs")), "distinct_paths")
+    deepest = distinct.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
+    cuts = [FIRST_CUT << i for i in range(32) if FIRST_CUT << i < deepest]
+    if not cuts:
+        return distinct.withColumn("cut", F.col("depth"))
+    tried = distinct.withColumn("cut", F.explode(F.lit(cuts))).where("cut <= depth")
+    beginning = F.md5(F.expr(f"substring(path, 1, cut * {DIGEST})"))
+    alone = tried.groupBy("cut", beginning).agg(F.count(F.lit(1)).alias("n"), F.min("conv_id").alias("conv_id")).where("n = 1")
+    first = alone.groupBy("conv_id").agg(F.min("cut").alias("cut"))
+    return stored(distinct.join(first, "conv_id", "left").withColumn("cut", F.least("depth", "cut")), "cut_paths")
+
+
+def tail_nodes(distinct: DataFrame) -> DataFrame:
+    """The nodes deeper than their path's ``cut``; ``path`` is null but where conversations end."""
+    turns = distinct.where("cut < depth").select("conv_id", "n_convs", "cut", "depth", "path", F.posexplode("sizes").alias("place", "size")).where("place >= cut")
+    below = F.sum("size").over(Window.partitionBy("conv_id").orderBy(F.desc("place")))
+    last = F.col("place") + 1 == F.col("depth")
+    return turns.select(
+        F.when(last, F.col("path")).alias("path"),
+        (F.col("place") + 1).alias("depth"),
+        "conv_id",
+        F.col("conv_id").alias("parent_conv_id"),
+        "n_convs",
+        F.when(last, 0).otherwise(1).cast("long").alias("n_children"),
+        F.lit(1).cast("long").alias("n_leaves"),
+        ((F.col("n_convs") - 1) * below).alias("saved_tokens"),
+    )
+
+
+def peeled_nodes(distinct: DataFrame) -> DataFrame:
+    """The nodes up to their paths' ``cut``: one grouping for each depth, the deepest first."""
     one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
-    deepest = paths.agg(F.coalesce(F.max("depth"), F.lit(0))).first()[0]
+    tail = F.aggregate(F.expr("slice(sizes, cut + 1, depth - cut)"), none, lambda n, size: n + size)
+    goes_on = F.when(F.col("cut") < F.col("depth"), one).otherwise(none)
+    ended = distinct.select(
+        F.expr(f"substring(path, 1, cut * {DIGEST})").alias("path"),
+        F.expr("slice(sizes, 1, cut)").alias("sizes"),
+        F.col("cut").alias("depth"),
+        "conv_id",
+        "n_convs",
+        goes_on.alias("n_children"),
+        goes_on.alias("n_leaves"),
+        ((F.col("n_convs") - 1) * tail).alias("saved_tokens"),
+    )
+    deepest = distinct.agg(F.coalesce(F.max("cut"), F.lit(0))).first()[0]
     levels: list[DataFrame] = []
     for depth in range(deepest, -1, -1):
-        ended = paths.where(F.col("depth") == depth)
-        members = ended.select("path", "sizes", "conv_id", one.alias("n_convs"), *(none.alias(c) for c in ("n_children", "n_leaves", "saved_tokens")))
+        members = ended.where(F.col("depth") == depth)
         if levels:
-            path, sizes = F.substring("path", 1, depth * DIGEST), F.slice("sizes", 1, depth)
-            members = members.unionByName(levels[-1].drop("depth").withColumns({"path": path, "sizes": sizes, "n_children": one}))
-        sums = (F.sum(c).alias(c) for c in ("n_convs", "n_children", "n_leaves", "saved_tokens"))
-        node = members.groupBy("path", "sizes").agg(F.min("conv_id").alias("conv_id"), *sums)
+            stripped = {"path": F.substring("path", 1, depth * DIGEST), "sizes": F.slice("sizes", 1, depth), "n_children": one}
+            members = members.unionByName(levels[-1].withColumns(stripped))
+        node = members.groupBy("path", "sizes").agg(F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in SUMS))
         saved = (F.col("n_convs") - 1) * (F.col("sizes")[depth - 1] if depth else none)
         node = node.withColumns({"n_leaves": F.greatest("n_leaves", one), "saved_tokens": F.col("saved_tokens") + saved, "depth": F.lit(depth)})
         levels.append(stored(node, "trie_level"))
-    return reduce(DataFrame.unionByName, levels)
+    nodes = reduce(DataFrame.unionByName, levels).select("path", "depth", "conv_id", *SUMS)
+    parent = nodes.select(F.col("path").alias("parent_path"), F.col("conv_id").alias("parent_conv_id"))
+    above = F.when(F.col("depth") > 0, F.expr(f"substring(path, 1, (depth - 1) * {DIGEST})"))
+    return nodes.withColumn("parent_path", above).join(parent, "parent_path", "left").drop("parent_path")
 
 
 def joined_id_digests(ends: DataFrame) -> DataFrame:
@@ -103,21 +156,18 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     below it or itself, and saved_tokens the bytes of text that its subtree's members share, so
     that one copy is enough.  ends_sha256 digests the ids of members that end here.
 
-    The work has one step per turn of the longest conversation.
+    The work has about as many steps as the longest beginning that different conversations share
+    has turns, at most twice as many.
     """
     paths = stored(conversation_paths(turns, conversations), "paths")
-    nodes = trie_nodes(paths)
-    parent = nodes.select(F.col("path").alias("parent_path"), F.col("conv_id").alias("parent_conv_id"))
-    above = F.when(F.col("depth") > 0, F.expr(f"substring(path, 1, (depth - 1) * {DIGEST})"))
-    placed = nodes.withColumn("parent_path", above).join(parent, "parent_path", "left")
-    ends = joined_id_digests(paths.select("path", "conv_id"))
-    return placed.join(ends, "path", "left").select(
+    distinct = distinct_paths(paths)
+    tails = tail_nodes(distinct)
+    digests = joined_id_digests(paths.select("path", "conv_id"))
+    nodes = peeled_nodes(distinct).unionByName(tails.where("path IS NOT NULL")).join(digests, "path", "left")
+    return nodes.unionByName(tails.where("path IS NULL"), allowMissingColumns=True).select(
         "conv_id",
         F.col("depth").cast("long").alias("depth"),
         "parent_conv_id",
-        "n_convs",
-        "n_children",
-        "n_leaves",
-        "saved_tokens",
+        *SUMS,
         F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
