@@ -14,10 +14,10 @@ import argparse
 import datetime as dt
 import inspect
 
-from tidemark.plans import dimension, lakehouse, orders, replay, warehouse
+from tidemark.plans import behaviour, dimension, lakehouse, orders, replay, warehouse
 from tidemark.session import build_session
 
-MODULES = (dimension, orders, lakehouse, warehouse, replay)
+MODULES = (behaviour, dimension, orders, lakehouse, warehouse, replay)
 
 
 def jobs() -> dict:

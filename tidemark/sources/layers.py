@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.session import run_folder
 from tidemark.sources import paths
 
 VERSION_PREFIX = "version="
@@ -26,6 +27,16 @@ def write_layer(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the session's work folder and read back.
+
+    For rows that several later steps read, so that none computes them again.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _versions(spark: SparkSession, root: str) -> list[int]:
     found = []
     for name in paths.list_dirs(spark, root):
