@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -208,6 +209,34 @@ def attribute_changes(dim: DataFrame, drops: DataFrame, spec: DimensionSpec = CU
     return daily.unpivot("load_date", list(spec.tracked), "column_name", "changed_keys")
 
 
+def as_known(dim: DataFrame, drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
+    """Each version with the dates between which it was part of the known history.
+
+    A line is known from the day its file landed.  A key's history changes only on days when lines
+    of it landed, so each key is replayed once for each such day, over the lines known by then,
+    all in one pass.  Work per key grows with its landing days squared, not with its lines.
+    ``known_from`` is null for what ``dim`` held at first, ``known_to`` for what still holds.
+    """
+    keys, columns = list(spec.keys), [*spec.attributes, spec.start, spec.end, spec.flag]
+    landed = drops.withColumn("known", F.to_date("file_modified_at"))
+    rows = latest_per_key(landed, [*keys, "load_date", "known"], ["file_modified_at"], spec.tracked)
+    days = rows.groupBy(*keys).agg(F.sort_array(F.collect_set("known")).alias("_days"))
+    by_day = rows.join(days, keys).withColumn("known_at", F.explode(F.filter("_days", lambda d: d >= F.col("known"))))
+    prior = dim.join(days, keys)
+    replayed = replay(prior.withColumn("known_at", F.explode("_days")), by_day, spec=replace(spec, keys=(*spec.keys, "known_at")))
+    later = replayed.select(*columns, "known_at").join(days, keys).withColumn("_state", F.array_position("_days", F.col("known_at")))
+    first = prior.select(*columns, F.lit(None).cast("date").alias("known_at"), "_days", F.lit(0).cast("long").alias("_state"))
+    # A version may leave the history and come back: each unbroken run of states is a row.
+    states = first.unionByName(later).withColumn("_until", F.get("_days", F.col("_state").cast("int"))).drop("_days").distinct()
+    run = F.col("_state") - F.row_number().over(Window.partitionBy(*columns).orderBy("_state"))
+    runs = states.withColumn("_run", run).groupBy(*columns, "_run").agg(
+        F.min(F.struct("_state", "known_at"))["known_at"].alias("known_from"), F.max(F.struct("_state", "_until"))["_until"].alias("known_to")
+    )
+    never = F.lit(None).cast("date")
+    unchanged = dim.join(days, keys, "left_anti").select(*columns).distinct().select(*columns, never.alias("known_from"), never.alias("known_to"))
+    return runs.drop("_run").unionByName(unchanged)
+
+
 def repair(dim: DataFrame, spec: DimensionSpec = CUSTOMER_DIM) -> DataFrame:
     """``dim`` with one unbroken chain of versions per key, ending in a single current one.
 

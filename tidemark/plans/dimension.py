@@ -12,6 +12,7 @@ from tidemark.operators import history, scd2
 from tidemark.operators.dedupe import customer_batch, latest_staged, only_date, typed_order_state
 from tidemark.operators.sequence import assign_sequence
 from tidemark.plans.common import AS_OF_DATE, CUSTOMER_LOAD_DATE, prepare, run_clock
+from tidemark.plans.gold import apply_drop
 from tidemark.schemas import CUSTOMER_COLUMNS, DIM_COLUMNS, KEYED_DIM_COLUMNS
 from tidemark.session import run_folder
 from tidemark.sources import inputs, layers
@@ -219,18 +220,13 @@ def scd2_apply(
     The existing dimension is the newest snapshot under ``gold``, or where there is none (as in
     the fresh folder used by default) the prior warehouse dimension without its surrogate key.
     The result is written as a new snapshot, so the previous one stays readable if the write
-    fails.  A drop with no rows changes
-    nothing, and applying the same drop again changes nothing.
+    fails.  A drop with no rows changes nothing, applying any drop again changes nothing, and a
+    drop that comes after later ones enters as if all had come in order.
     """
     prepare(spark)
-    gold = gold or run_folder(spark, "gold-dim_customer")
-    if layers.current_version(spark, gold) is None:
-        dim = _unkeyed(inputs.prior_dimension(spark, tables))
-    else:
-        dim = layers.read_versioned(spark, gold)
-    result = scd2.apply_batch(dim, _batch(spark, tables, load_date), load_date, now or run_clock())
-    version = layers.write_versioned(result, gold)
-    return spark.read.parquet(layers.version_path(gold, version))
+    lines = only_date(inputs.customer_drops(spark, tables), load_date)
+    seed = inputs.prior_dimension(spark, tables)
+    return apply_drop(lines, load_date, gold or run_folder(spark, "gold-dim_customer"), seed, now or run_clock())
 
 
 def sequence_key_assign(spark: SparkSession, tables: str, load_date: dt.date = CUSTOMER_LOAD_DATE, now: dt.datetime | None = None) -> DataFrame:
@@ -327,6 +323,15 @@ def customer_attribute_changes(spark: SparkSession, tables: str) -> DataFrame:
     return history.attribute_changes(_unkeyed(inputs.prior_dimension(spark, tables)), inputs.customer_drops(spark, tables))
 
 
+def customer_history_as_known(spark: SparkSession, tables: str) -> DataFrame:
+    """Customer history on two time axes: when a version held, and when the warehouse knew it.
+
+    A past report comes back from the versions known on its day.
+    """
+    prepare(spark)
+    return history.as_known(_unkeyed(inputs.prior_dimension(spark, tables)), inputs.customer_drops(spark, tables))
+
+
 def dim_history_repair(spark: SparkSession, tables: str, gold: str | None = None) -> DataFrame:
     """Rewrite the dimension so that each customer has one chain of versions ending in a current one.
 

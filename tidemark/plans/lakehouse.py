@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.casts import type_orders
 from tidemark.operators import scd2
-from tidemark.operators.dedupe import customer_batch, only_date
+from tidemark.operators.dedupe import only_date
 from tidemark.plans.common import CUSTOMER_LOAD_DATE, ORDER_LOAD_DATE, prepare, run_clock
+from tidemark.plans.gold import apply_drop
 from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, DIM_COLUMNS, DIM_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
 from tidemark.session import run_folder
 from tidemark.sources import bronze, inputs, layers
@@ -87,7 +88,8 @@ def run_lakehouse(
     ``customer_raw`` needs the six customer columns and ``file_modified_at``; ``order_raw``
     the six order text columns.  With ``history=True`` the customer batch is applied to
     the newest gold snapshot (``seed_dimension`` when gold is still empty) and the result is
-    written as a new snapshot; a rerun with the same batches changes nothing.  With
+    written as a new snapshot; a rerun with the same batches changes nothing, also after later
+    drops, and a late drop enters as if it had come in order.  With
     ``history=False`` gold becomes an all-current snapshot of silver customers starting on
     the run date.  Returns the gold dimension as written.
     """
@@ -100,18 +102,12 @@ def run_lakehouse(
     layers.write_layer(silver_order_rows(order_raw, now), lake.silver_orders)
 
     if history:
-        if layers.current_version(spark, lake.gold_dim) is not None:
-            existing = layers.read_versioned(spark, lake.gold_dim)
-        elif seed_dimension is not None:
-            existing = seed_dimension.select(*DIM_COLUMNS)
-        else:
-            existing = spark.createDataFrame([], DIM_SCHEMA)
-        dim = scd2.apply_batch(existing, customer_batch(customer_raw), customers_date, now)
+        seed = seed_dimension if seed_dimension is not None else spark.createDataFrame([], DIM_SCHEMA)
+        apply_drop(customer_raw, customers_date, lake.gold_dim, seed, now)
     else:
-        dim = scd2.snapshot(layers.read_layer(spark, lake.silver_customers), run_date, now)
-    version = layers.write_versioned(dim, lake.gold_dim)
+        layers.write_versioned(scd2.snapshot(layers.read_layer(spark, lake.silver_customers), run_date, now), lake.gold_dim)
     layers.write_layer(fact_rows(layers.read_layer(spark, lake.silver_orders)), lake.gold_fact)
-    return spark.read.parquet(layers.version_path(lake.gold_dim, version))
+    return layers.read_versioned(spark, lake.gold_dim)
 
 
 def _customer_raw(spark: SparkSession, tables: str, load_date: dt.date) -> DataFrame:

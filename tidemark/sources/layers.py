@@ -37,7 +37,8 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
+def complete_versions(spark: SparkSession, root: str) -> list[int]:
+    """Numbers of the snapshots under ``root`` that were written to the end, ascending."""
     found = []
     for name in paths.list_dirs(spark, root):
         if name.startswith(VERSION_PREFIX) and paths.exists(spark, f"{root}/{name}/_SUCCESS"):
@@ -46,7 +47,7 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    v = _versions(spark, root)
+    v = complete_versions(spark, root)
     return v[-1] if v else None
 
 
@@ -85,5 +86,5 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
 
 def latest_version_before(spark: SparkSession, root: str, version: int) -> int | None:
     """The newest complete snapshot numbered below ``version``."""
-    older = [v for v in _versions(spark, root) if v < version]
+    older = [v for v in complete_versions(spark, root) if v < version]
     return older[-1] if older else None
