@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from importlib.resources import files
 from typing import NamedTuple
@@ -21,11 +22,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Elements whose content is never text of the page.
-UNREAD = "script style title template noscript svg math iframe object canvas audio video select textarea button datalist"
+UNREAD = "script style title template noscript svg annotation iframe object canvas audio video select textarea button datalist"
 #: Elements that stand inside a line of text.
 INLINE = "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter output picture progress q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr"
-#: Elements that hold blocks and are followed to their end.
+#: The same within a formula.
+FORMULA = "math mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics"
+#: Elements that hold blocks and end only where they are closed.
 CONTAINERS = "article aside details dialog div dl fieldset figure footer form header main menu nav ol section table ul"
+#: For other elements: those that a new one ends, if it stands in the same container.  Any also ends a paragraph.
+ENDED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th"}
 #: Elements, roles, and words in class names and ids that mark boilerplate.
 BOILERPLATE_TAGS = "aside dialog footer menu nav"
 BOILERPLATE_ROLES = "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search toolbar"
@@ -41,11 +46,18 @@ REPLY_NAMES = "comment comments discussion disqus recommended related replies re
 #: A class name that begins so tells what else a page has, as in "with-sidebar".
 LAYOUT_PREFIXES = "has no with without"
 
-_unread, _inline, _containers = set(UNREAD.split()), set(INLINE.split()), set(CONTAINERS.split())
+_unread, _inline, _containers = set(UNREAD.split()), set(INLINE.split()) | set(FORMULA.split()), set(CONTAINERS.split())
+_ended_by = {tag: set(ended.split()) for tag, ended in ENDED_BY.items()}
 _tags, _roles, _names, _outer = (set(x.split()) for x in (BOILERPLATE_TAGS, BOILERPLATE_ROLES, BOILERPLATE_NAMES, OUTER_NAMES))
+_void = {"base", "body", "col", "head", "hr", "html", "link", "meta", "param"}  # these hold no text of their own
 _replies, _layout = set(REPLY_NAMES.split()), set(LAYOUT_PREFIXES.split())
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)""", re.S)
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# A quote holds a value only right after "=", and an open one runs to the end of the page.  Repeats never give back
+# what they took, so that reading takes time in proportion to the page, however broken it is.
+_VALUE = r"""(?:"([^"]*+)(?:"|\Z)|'([^']*+)(?:'|\Z)|([^\s>"'][^\s>]*+))"""
+_NAME = r"[^\s/>][^\s/>=]*+"
+_ATTRIBUTE = re.compile(rf"({_NAME})(?:\s*+=\s*+{_VALUE})?+")
+_ATTRIBUTES = rf"(?:[\s/]++|{_NAME}(?:\s*+=\s*+{_VALUE})?+)*+".replace("([^", "(?:[^")
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)", re.S)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -70,6 +82,7 @@ class Element(NamedTuple):
 
 
 def _kind(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    """What the element says about its text; ``in_article`` also holds for elements that can't be a part of the page."""
     if tag in _tags or (tag == "header" and not in_article) or "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return BOILERPLATE
     if re.search(r"display\s*:\s*none", attributes.get("style", "")) or attributes.get("role", "").lower() in _roles:
@@ -113,7 +126,7 @@ def page_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     elements, own_words = [Element("", 0, 0, PLAIN)], [0]  # the first is the page
-    open_elements = [0]
+    open_elements, open_tags = [0], Counter()
     in_link = False
 
     def end_block() -> None:
@@ -131,6 +144,31 @@ def page_blocks(page: str) -> list[Block]:
         if in_link:
             linked.append(text)
 
+    def leave(tags: set[str]) -> None:
+        """Closes open elements up to the last one with one of ``tags``."""
+        tag = ""
+        while tag not in tags:
+            tag = elements[open_elements.pop()].tag
+            open_tags[tag] -= 1
+
+    def begin(tag: str, attributes: str) -> None:
+        named = {}
+        for name, *values in _ATTRIBUTE.findall(attributes):
+            named.setdefault(name.lower(), "".join(values))
+        if elements[open_elements[-1]].tag == "p":
+            leave({"p"})
+        if any(open_tags[t] for t in _ended_by.get(tag, ())):
+            above = next(elements[i].tag for i in reversed(open_elements) if elements[i].tag in _ended_by[tag] | _containers)
+            if above not in _containers:
+                leave({above})
+        parent = open_elements[-1]
+        is_article = tag in ("article", "main") or "articleBody" in named.get("itemprop", "").split()
+        article = len(elements) if is_article else elements[parent].article
+        open_elements.append(len(elements))
+        open_tags[tag] += 1
+        elements.append(Element(tag, parent, article, _kind(tag, named, article > 0 or tag not in _containers)))
+        own_words.append(0)
+
     at = 0
     while found := _MARKUP.search(page, at):
         read(page[at : found.start()])
@@ -141,7 +179,8 @@ def page_blocks(page: str) -> list[Block]:
         if tag in _unread and not closing and not attributes.endswith("/"):
             end = re.compile(rf"</{re.escape(tag)}\s*(?:>|\Z)", re.I).search(page, at)
             at = end.end() if end else len(page)
-        elif tag == "a":
+            continue
+        if tag == "a":
             in_link = not closing
             continue
         if tag in _inline:
@@ -150,21 +189,11 @@ def page_blocks(page: str) -> list[Block]:
             continue
         end_block()
         in_link = False
-        if tag not in _containers:
-            continue
         if not closing:
-            named = {}
-            for name, *values in _ATTRIBUTE.findall(attributes):
-                named.setdefault(name.lower(), "".join(values))
-            parent = open_elements[-1]
-            is_article = tag in ("article", "main") or "articleBody" in named.get("itemprop", "").split()
-            article = len(elements) if is_article else elements[parent].article
-            open_elements.append(len(elements))
-            elements.append(Element(tag, parent, article, _kind(tag, named, article > 0)))
-            own_words.append(0)
-        elif any(elements[i].tag == tag for i in open_elements):
-            while elements[open_elements.pop()].tag != tag:
-                pass
+            if tag not in _void:
+                begin(tag, attributes)
+        elif open_tags[tag]:
+            leave({tag})
     read(page[at:])
     end_block()
     bad = _in_boilerplate(elements, own_words)
