@@ -34,11 +34,13 @@ def beam_search(vectors: np.ndarray, edges: np.ndarray, starts: np.ndarray, quer
     All queries advance together, each by its best node that was not yet expanded.  Places that
     stay empty hold node -1.
     """
-    many, width = len(queries), max(beam, len(starts))
+    many, width, kept = len(queries), beam, min(beam, len(starts))
     nodes = np.full((many, width), -1)
     scores = np.full((many, width), -np.inf, np.float32)
-    nodes[:, : len(starts)] = starts
-    scores[:, : len(starts)] = queries @ vectors[starts].T
+    products = queries @ vectors[starts].T
+    nearest = np.argpartition(-products, kept - 1, axis=1)[:, :kept]
+    nodes[:, :kept] = starts[nearest]
+    scores[:, :kept] = np.take_along_axis(products, nearest, 1)
     done = nodes < 0
     met = np.zeros((many, len(vectors) + 1), bool)  # the last column takes the missing edges
     met[:, starts] = True
@@ -119,15 +121,18 @@ def build_graph(vectors: np.ndarray) -> np.ndarray:
     _add_back_edges(vectors, edges, first)
     for at in range(BATCH, n, BATCH):
         points = order[at : at + BATCH]
-        found, _ = beam_search(vectors, edges, start_nodes(n), vectors[points], BEAM)
+        found, _ = beam_search(vectors, edges, start_nodes(n)[:at], vectors[points], BEAM)
         edges[points] = robust_prune(vectors, points, found)
         _add_back_edges(vectors, edges, points)
     return edges
 
 
 def start_nodes(n: int) -> np.ndarray:
-    """Where searches begin: some of the vectors that joined the graph first."""
-    return np.random.default_rng(n).permutation(n)[:BATCH][:16]
+    """Where searches begin: at those nearest to the query among the vectors that joined the graph first.
+
+    Tight clusters hardly have edges to each other, so each needs some of these vectors.
+    """
+    return np.random.default_rng(n).permutation(n)[: max(BATCH, n // 16)]
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array, kind: type) -> np.ndarray:
