@@ -99,7 +99,8 @@ class WordTokenizer(dict):
     def _ids(self, word: bytes) -> bytes:
         text = word.decode()
         stem = text[:-1] if text[-1] in SIGNS else text
-        if not stem.isalpha() or not (stem.isascii() or max(stem) < "\u0250"):
+        # The capital dotted I becomes two characters, and the second would join the sign.
+        if not stem.isalpha() or not (stem.isascii() or max(stem) < "\u0250" and stem.lower().isalpha()):
             return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         lower = stem.lower()
         if lower != text:
