@@ -149,8 +149,12 @@ def _weigher(ratios: np.ndarray, toxic: np.ndarray):
             for row, end, data, offsets in text_slices(column):
                 words = find_words(data, offsets, punctuation_apart=True)
                 single, pair = ngram_buckets(words)
-                sums = np.r_[0.0, np.cumsum(ratios[single] + ratios[pair])]
-                out[row:end] = (sums[words.first[1:]] - sums[words.first[:-1]]) * WEIGHED_WORDS / np.maximum(1, words.per_text)
+                # Each text is summed by itself, so that its weight is the same to the last digit in any batch.
+                some = np.flatnonzero(words.per_text)
+                sums = np.zeros(end - row)
+                if len(some):
+                    sums[some] = np.add.reduceat(ratios[single] + ratios[pair], words.first[some])
+                out[row:end] = sums * WEIGHED_WORDS / np.maximum(1, words.per_text)
                 if len(toxic) and len(words.starts):
                     found = _places_in(toxic, hash_words(words).view(np.int64))
                     out[row + np.unique(np.searchsorted(words.first, found, side="right") - 1)] += TOXIC_LOG_WEIGHT
@@ -166,10 +170,12 @@ def _labelled(docs: DataFrame, labels: DataFrame, id_column: str, bound: int) ->
     """
     share = min(1.0, bound / max(1, labels.count()))
     chosen = labels.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < int(share * 1_000_000))
-    chosen = chosen.groupBy(F.col(id_column).alias("_id")).agg((F.min("quality") == 1).alias("a"), (F.max(F.coalesce("toxic", F.lit(0))) == 0).alias("b"))
-    good = chosen.where("a and b").select(F.col("_id").alias("_good_id"))
-    all_texts = docs.join(F.broadcast(good), F.col(id_column) == F.col("_good_id"), "left").select("text", F.col("_good_id").isNotNull().alias("good"))
-    return all_texts, docs.join(F.broadcast(chosen), F.col(id_column) == F.col("_id")).select("text", (~F.col("b")).alias("toxic"))
+    clean = F.max(F.coalesce("toxic", F.lit(0))) == 0
+    chosen = chosen.groupBy(F.col(id_column).alias("id")).agg((F.min("quality") == 1).alias("liked"), clean.alias("clean"))
+    texts = docs.select(F.col(id_column).alias("id"), "text")
+    good = chosen.where("liked and clean").select("id", F.lit(True).alias("good"))
+    all_texts = texts.join(F.broadcast(good), "id", "left").select("text", F.coalesce("good", F.lit(False)).alias("good"))
+    return all_texts, texts.join(F.broadcast(chosen), "id").select("text", (~F.col("clean")).alias("toxic"))
 
 
 def resample(
