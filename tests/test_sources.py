@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA
+from tidemark.schemas import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, ORDER_COLUMNS, ORDER_TEXT_SCHEMA, ORDER_TYPED_SCHEMA
 from tidemark.sources import bronze, layers, staging
 
 D = dt.date(2026, 2, 10)
@@ -65,6 +65,19 @@ def test_scan_reads_only_its_folder_and_all_files(spark, scratch):
     assert got.where(F.col("file_modified_at").isNull()).count() == 0
 
 
+def test_orders_read_under_their_declared_types(spark, scratch):
+    # Made-up lines; the second has a bad field of each typed column.
+    lines = [",".join(ORDER_COLUMNS), "O1,C1,P1,2026-02-20,3,12.5", "O2,C2,P2,20/02/2026,n/a,dear", "O3,,P3,,,"]
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(f"{scratch}/orders.csv")
+    found = bronze.read_csv(spark, f"{scratch}/orders.csv", ORDER_TYPED_SCHEMA)
+    assert found.schema == ORDER_TYPED_SCHEMA
+    assert sorted(map(tuple, found.collect())) == [
+        ("O1", "C1", "P1", dt.date(2026, 2, 20), 3, 12.5),
+        ("O2", "C2", "P2", None, None, None),
+        ("O3", None, "P3", None, None, None),
+    ]
+
+
 def test_swapped_header_is_rejected(spark, scratch):
     folder = os.path.join(scratch, "customers", "load_date=2026-02-16")
     os.makedirs(folder)
