@@ -57,6 +57,39 @@ def daily_sales(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def daily_sales_restatements(spark: SparkSession, tables: str) -> DataFrame:
+    """How each order drop changed the sales of the days it touched, and where they stood after it.
+
+    An order's deliveries are compared one drop with the next.  What changed is summed per drop and
+    day, and a day's changes add up to its state, so no drop's whole state is ever built.  Amounts
+    are summed as decimals, which lose nothing when an old amount is taken off again.
+    """
+    prepare(spark)
+    drops = latest_per_key(inputs.order_drops(spark, tables), ["order_id", "load_date"], ["file_modified_at"], ORDER_PAYLOAD)
+    deliveries = type_orders(drops, keep=("load_date",)).select("order_id", "load_date", F.col("order_date").alias("day"), F.col("total_amount").alias("amount"))
+    last = Window.partitionBy("order_id").orderBy("load_date")
+    steps = deliveries.withColumns({"old_day": F.lag("day").over(last), "old_amount": F.lag("amount").over(last)})
+
+    def money(amount: str):
+        return F.coalesce(F.col(amount).try_cast("decimal(28, 6)"), F.lit(0).cast("decimal(28, 6)"))
+
+    def change(day: str, orders: int, revenue):
+        return F.struct(F.col(day).alias("order_date"), F.lit(orders).alias("orders"), revenue.cast("decimal(29, 6)").alias("revenue"))
+
+    stays = F.col("day").eqNullSafe(F.col("old_day"))
+    changes = F.array(
+        F.when(stays & ~F.col("amount").eqNullSafe(F.col("old_amount")), change("day", 0, money("amount") - money("old_amount"))),
+        F.when(~stays, change("old_day", -1, -money("old_amount"))),
+        F.when(~stays, change("day", 1, money("amount"))),
+    )
+    touched = steps.select("load_date", F.explode(changes).alias("change")).select("load_date", "change.*").where("order_date IS NOT NULL")
+    daily = touched.groupBy("load_date", "order_date").agg(F.count(F.lit(1)).alias("changed_orders"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    # One row per drop and day from here on.
+    so_far = Window.partitionBy("order_date").orderBy("load_date")
+    revenue = F.round(F.sum("revenue").over(so_far), 2).cast("double")
+    return daily.select("load_date", "order_date", "changed_orders", F.sum("orders").over(so_far).alias("orders"), revenue.alias("revenue"))
+
+
 def customer_order_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per customer: orders, units, revenue, first and last order date (current order state)."""
     prepare(spark)
