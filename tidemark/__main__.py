@@ -14,10 +14,10 @@ import argparse
 import datetime as dt
 import inspect
 
-from tidemark.plans import behaviour, dimension, lakehouse, orders, partitioned, replay, warehouse
+from tidemark.plans import behaviour, dimension, lakehouse, orders, partitioned, replay, restate, warehouse
 from tidemark.session import build_session
 
-MODULES = (behaviour, dimension, orders, lakehouse, warehouse, replay, partitioned)
+MODULES = (behaviour, dimension, orders, lakehouse, warehouse, replay, partitioned, restate)
 
 
 def jobs() -> dict:
