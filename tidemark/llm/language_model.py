@@ -231,10 +231,11 @@ def score_texts(docs: DataFrame, learn: str) -> DataFrame:
     followers = texts.mapInArrow(_count_followers(shared), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
     followers = stored(followers.select(F.col("cell").bitwiseAND(F.lit(-CLASSES)).alias("stem"), F.col("cell").bitwiseAND(CLASSES - 1).cast("int").alias("class"), "n"), "followers")
     frequent = F.broadcast(counts.where(F.col("n") >= least).select(stem.alias("stem")))  # at most HEAD_WORDS
-    after = followers.join(frequent, "stem", "left_semi").toPandas()
+    stems, classes, n = (c.to_numpy() for c in followers.join(frequent, "stem", "left_semi").toArrow().columns)
     lifts = np.zeros((len(vocabulary.words) + 1, CLASSES), np.float32)  # the last row is for words looked up later
-    at = np.searchsorted(vocabulary.words & -CLASSES, after["stem"].to_numpy())
-    lifts[at, after["class"]] = after["n"] / usual[vocabulary.classes(vocabulary.words)[at], after["class"]]
+    at = np.searchsorted(vocabulary.words & -CLASSES, stems)
+    lifts[at, classes] = n / usual[vocabulary.classes(vocabulary.words)[at], classes]
+    del stems, classes, n, at
 
     # Each class keeps room for one unknown word, as the plain frequencies do for all words.
     single = F.array_position(F.array(*[F.lit(int(w)) for w in vocabulary.singles]), F.col("word"))
