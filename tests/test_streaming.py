@@ -239,6 +239,14 @@ def test_streams_give_the_same_rows_at_any_number_of_files_per_batch(spark, scra
     assert found[0] == found[1]
 
 
+def land_small_files(spark, root, many):
+    """One made-up order line in each of ``many`` files."""
+    line = ["concat('O', id)", "'C1'", "'P1'", "'2026-02-01'", "'2'", "'1.5'", "date'2026-02-01'", "'f1'", "timestamp'2026-02-02 03:00:00'"]
+    rows = spark.range(0, many, 1, many).selectExpr(*[f"{v} AS {f.name}" for v, f in zip(line, ORDER_LINE_SCHEMA.fields)])
+    rows.write.parquet(f"{root}/small")
+    return f"{root}/small"
+
+
 def test_dedup_stream_keeps_seen_ids_in_its_table(spark, scratch):
     landing = land(spark, scratch)
     order_streams.dedup_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/out", f"{scratch}/cp").awaitTermination()
@@ -252,3 +260,10 @@ def test_upsert_stream_costs_what_a_batch_holds(spark, scratch):
     order_streams.upsert_stream(line_stream(spark, landing, ORDER_LINE_SCHEMA, 1), f"{scratch}/changes", f"{scratch}/cp").awaitTermination()
     assert not os.path.exists(f"{scratch}/cp/state")
     assert sorted_rows(order_streams.read_upserted(spark, f"{scratch}/changes")) == sorted_rows(typed_order_state(all_lines(spark)))
+
+
+def test_many_small_files_take_one_total_of_the_order_table(spark, scratch):
+    lines = line_stream(spark, land_small_files(spark, scratch, 130), ORDER_LINE_SCHEMA)
+    order_streams.daily_revenue_stream(lines, f"{scratch}/daily", f"{scratch}/cp").awaitTermination()
+    assert len(os.listdir(f"{scratch}/daily/totals")) == 1
+    assert [tuple(r) for r in order_streams.read_daily_revenue(spark, f"{scratch}/daily").collect()] == [(D(2026, 2, 1), 130, 260, 195.0)]
