@@ -2,7 +2,9 @@
 
 import pytest
 
+from tidemark.operators.dedupe import order_state
 from tidemark.plans.common import prepare
+from tidemark.streaming.lines import ORDER_LINE_SCHEMA
 
 
 @pytest.fixture()
@@ -11,6 +13,11 @@ def prepared(spark):
     return spark
 
 
+def test_order_state_is_dealt_to_many_tasks(prepared):
+    plan = order_state(prepared.createDataFrame([], ORDER_LINE_SCHEMA).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(order_id" in plan and ", 200), ENSURE_REQUIREMENTS" in plan
+
+
 def test_scan_tasks_take_few_files(prepared, scratch):
     prepared.range(0, 100, 1, 100).write.parquet(f"{scratch}/files")
     assert prepared.read.parquet(f"{scratch}/files").rdd.getNumPartitions() >= 25
