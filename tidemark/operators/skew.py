@@ -59,5 +59,7 @@ def salt_small(df: DataFrame, key: str, hot: dict) -> DataFrame:
 
 
 def default_salts(df: DataFrame) -> int:
-    """Sub-keys per hot key: the session's shuffle parallelism."""
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """Sub-keys per hot key: the number of partitions that the session's shuffles start with."""
+    conf = df.sparkSession.conf
+    partitions = conf.get("spark.sql.shuffle.partitions")
+    return max(1, int(partitions), int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", partitions)))
