@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 #: Tokens per unit: an image's tiles, a recording's seconds, a document's pages.
 TOKENS_PER_UNIT = {"image": 256.0, "audio": 25.0, "document": 800.0}
 PART = "struct<kind: string, text: string, reference: string, units: double>"
-_CONTROL = re.compile(r"<(\\*/?(?:turn|part)\b)")
-_ESCAPED = re.compile(r"<\\(\\*/?(?:turn|part)\b)")
+_CONTROL = re.compile(r"<(\\*/?(?:turn|part))")
+_ESCAPED = re.compile(r"<\\(\\*/?(?:turn|part))")
 _TURN = re.compile(r"<turn ([^>]*)>(.*?)</turn>\n", re.S)
 _PLACEHOLDER = re.compile(r"<part [a-z]+ \d+>")
 
