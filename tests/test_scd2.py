@@ -189,3 +189,13 @@ def test_set_based_replay_on_sample_tables(spark, sf0001):
     some = drops.where(F.col("load_date").isin(dates))
     expected = rows(brute_force_replay(spark, prior, some, T1))
     assert rows(history.replay(prior, some, T1)) == expected
+
+
+def test_a_batch_is_merged_with_one_shuffle_and_no_join(spark):
+    current = dim(spark, [open_row("A", "Ann", "Ax", None, "Oslo", "OS", D1), open_row(None, "Ann", "Ax", None, "Oslo", "OS", D1)])
+    batch = lines(spark, [("A", "Ann", "Ax", None, "Rome", "RO", D2)]).select("customer_id", "first_name", "last_name", "email", "city", "state")
+    merged = scd2.merge_current(current, batch, D2, T1)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    found = {(r["customer_id"], r["city"], r["is_current"], r["_opened"]) for r in merged.collect()}
+    assert found == {("A", "Oslo", False, False), ("A", "Rome", True, True), (None, "Oslo", True, False)}

@@ -156,3 +156,12 @@ def test_table_location_with_quote(spark, scratch):
     staging.append_batch(spark.range(2), "quote_case")
     assert spark.read.parquet(path).count() == 2
     spark.sql("DROP TABLE quote_case")
+
+
+def test_each_date_of_a_table_is_read_alone(spark):
+    rows = spark.sql("SELECT id, date_add(date'2026-02-01', int(id % 3)) AS load_date, 'x' AS city FROM range(9)")
+    table = layers.by_date(rows, "by-date-case")
+    assert table.columns == rows.columns and sorted(table.collect()) == sorted(rows.collect())
+    day = table.where("load_date = date'2026-02-02'")
+    assert "PartitionFilters: [isnotnull(load_date" in day._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r["id"] for r in day.collect()) == [1, 4, 7]

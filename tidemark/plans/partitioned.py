@@ -17,15 +17,15 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators import scd2
-from tidemark.operators.dedupe import customer_batch
+from tidemark.operators.dedupe import customer_batch, only_date
 from tidemark.plans.common import prepare, run_clock
 from tidemark.schemas import DIM_COLUMNS, DIM_SCHEMA
 from tidemark.session import run_folder
-from tidemark.sources import inputs, paths
+from tidemark.sources import inputs, layers, paths
 
 CLOSED = "closed"
 STEP = "step="
@@ -82,16 +82,17 @@ class PartitionedDimension:
         paths.write_text(self.spark, f"{folder}/log", "\n".join(map(json.dumps, changes)))
         paths.write_text(self.spark, f"{folder}/_DONE", "")
 
-    def _write(self, rows: DataFrame, step: str, part: Column) -> None:
-        # Rebalancing gathers a part's rows into few files and splits parts too large for one task.
-        rows.select(*DIM_COLUMNS, part.alias("part")).hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.root}/{step}")
+    def _write(self, rows: DataFrame, step: str) -> None:
+        rows.write.partitionBy("part").parquet(f"{self.root}/{step}")
 
     def seed(self, dim: DataFrame) -> None:
         """Start with the versions of ``dim``.  Those without a customer id never change and are kept with the closed ones."""
         if self._steps():
             return
         step = self._next_step()
-        self._write(dim, step, F.when(F.col("is_current"), F.coalesce(bucket_of(F.col("customer_id")), F.lit(CLOSED))).otherwise(F.lit(CLOSED)))
+        part = F.when(F.col("is_current"), F.coalesce(bucket_of(F.col("customer_id")), F.lit(CLOSED))).otherwise(F.lit(CLOSED))
+        # Rebalancing gathers a part's rows into few files and splits parts too large for one task.
+        self._write(dim.select(*DIM_COLUMNS, part.alias("part")).hint("rebalance", "part"), step)
         parts = [p.removeprefix("part=") for p in paths.list_dirs(self.spark, f"{self.root}/{step}") if p.startswith("part=")]
         self._commit(step, {"applied": [], "buckets": {p: step for p in parts if p != CLOSED}, "closed": [step] if CLOSED in parts else []}, [])
 
@@ -105,19 +106,23 @@ class PartitionedDimension:
             return
         if state["applied"] and day < state["applied"][-1]:
             raise ValueError(f"the drop of {day} comes after that of {state['applied'][-1]} was applied; replay the history to take it in")
-        batch = customer_batch(drops, load_date)
-        touched = {r[0] for r in batch.select(bucket_of(F.col("customer_id"))).distinct().collect()}
         bucket = bucket_of(F.col("customer_id"))
-        after = scd2.apply_batch(self.current(touched), batch, load_date, now, mark_opened=True).withColumn("bucket", bucket)
-        opened, current = F.count_if("_opened"), F.count_if("is_current")
-        counts = after.groupBy("bucket").agg(opened.alias("opened_versions"), F.count_if(~F.col("is_current")).alias("closed_versions"), current.alias("current_versions"))
-        # At most one row per bucket.
-        changes = [r.asDict() for r in counts.where("opened_versions + closed_versions > 0").collect()]
-        step, changed = self._next_step(), [c["bucket"] for c in changes]
+        touched = {r[0] for r in only_date(drops, load_date).where("customer_id IS NOT NULL").select(bucket).distinct().collect()}
+        after = scd2.merge_current(self.current(touched), customer_batch(drops, load_date), load_date, now, part=bucket)
+        # The drop is merged once: buckets without a change fall out on the way to the files, and the log is read from these.
+        changed = F.max(F.col("_opened") | ~F.col("is_current")).over(Window.partitionBy("_part"))
+        part = F.when(F.col("is_current"), F.col("_part")).otherwise(F.lit(CLOSED))
+        step = self._next_step()
+        self._write(after.withColumn("changed", changed).where("changed").select(*DIM_COLUMNS, F.col("_opened").alias("opened"), part.alias("part")), step)
+
+        written = self.spark.read.schema("customer_id string, opened boolean, part string").parquet(f"{self.root}/{step}")
+        closed = F.col("part") == CLOSED
+        counts = written.groupBy(F.when(closed, bucket).otherwise(F.col("part")).alias("bucket")).agg(
+            F.count_if("opened").alias("opened_versions"), F.count_if(closed).alias("closed_versions"), F.count_if(~closed).alias("current_versions")
+        )
+        changes = [r.asDict() for r in counts.collect()]  # at most one row per bucket
         state["applied"].append(day)
-        if changed:
-            self._write(after.where(F.col("bucket").isin(changed)), step, F.when(F.col("is_current"), F.col("bucket")).otherwise(F.lit(CLOSED)))
-            state["buckets"].update(dict.fromkeys(changed, step))
+        state["buckets"].update({c["bucket"]: step for c in changes if c["current_versions"]})
         if any(c["closed_versions"] for c in changes):
             state["closed"].append(step)
         self._commit(step, state, [{"load_date": day} | c for c in changes])
@@ -131,7 +136,7 @@ def dim_partitioned_scd2(spark: SparkSession, tables: str, root: str | None = No
     prepare(spark)
     dim = PartitionedDimension(spark, root or run_folder(spark, "dim_customer"))
     dim.seed(inputs.prior_dimension(spark, tables))
-    drops = inputs.customer_drops(spark, tables)
+    drops = layers.by_date(inputs.customer_drops(spark, tables), "customer-drops")
     for row in drops.select("load_date").distinct().orderBy("load_date").collect():
         dim.apply_drop(drops, row["load_date"], now or run_clock())
     return dim.log()

@@ -37,6 +37,16 @@ def work_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def by_date(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new work folder with one part per load_date, and read back.
+
+    For jobs that take one date after the other: each then reads its own rows, not the whole table.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.hint("rebalance", "load_date").write.partitionBy("load_date").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[int]:
     """Numbers of the snapshots under ``root`` that were written to the end, ascending."""
     found = []
