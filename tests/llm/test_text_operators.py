@@ -283,3 +283,12 @@ def test_empty_tables(spark, operator):
     if operator == "pieces" and not os.path.exists(TOKENIZER):
         pytest.skip("TOKENIZER_DIR names no vocabulary files")
     assert result[operator]().count() == 0
+
+
+def test_slices_of_text_stay_small():
+    import pyarrow as pa
+
+    # A task's arrays take many times the memory of a slice.
+    slices = list(words.text_slices(pa.array(["ab " * 1000] * 500)))
+    assert max(len(data) for _, _, data, _ in slices) < 1 << 18
+    assert [s[0] for s in slices[1:]] == [s[1] for s in slices[:-1]] and slices[-1][1] == 500

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = (1 << 20) - 1
+SLICE_BYTES = (1 << 18) - 1
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 SPACE = np.zeros(256, dtype=bool)
