@@ -25,6 +25,15 @@ RELEASED_COLUMNS = ORDER_COLUMNS + ("load_date", "source_file", "released_at")
 KNOWN_SCHEMA = "customer_id string, known_at timestamp, batch_id int"
 
 
+def match_customers(lines: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """``lines`` joined to ``customers`` by id, both dealt out by it.
+
+    Without the hint Spark may send the customers through the driver to every executor, again in each
+    micro-batch.  Spark splits the lines of a customer that has a large share of them.
+    """
+    return lines.join(customers.hint("merge"), "customer_id", how)
+
+
 def await_customer_stream(
     orders: DataFrame, customers: DataFrame, known: DataFrame, state: str, checkpoint: str, once: bool = True, state_partitions: int | None = None
 ) -> StreamingQuery:
@@ -50,15 +59,15 @@ def await_customer_stream(
         received = spark.read.schema(batch.schema).parquet(f"{state}/received/batch_id={batch_id}")
         table = spark.read.schema(KNOWN_SCHEMA).parquet(f"{state}/known")
         arrived = received.where("NOT is_order AND customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("file_modified_at").alias("known_at"))
-        new = arrived.join(table.where(F.col("batch_id") < batch_id), "customer_id", "left_anti")
+        new = match_customers(arrived, table.where(F.col("batch_id") < batch_id), "left_anti")
         new.write.mode("overwrite").parquet(f"{state}/known/batch_id={batch_id}")
 
         table = spark.read.schema(KNOWN_SCHEMA).parquet(f"{state}/known").where(F.col("batch_id") <= batch_id).drop("batch_id")
         before = layers.version_path(f"{state}/waiting", layers.latest_version_before(spark, f"{state}/waiting", batch_id + 1))
         lines = received.where("is_order").select(*columns).unionByName(spark.read.schema(ORDER_LINE_SCHEMA).parquet(before))
-        released = lines.join(table, "customer_id").withColumn("released_at", F.greatest("file_modified_at", "known_at"))
+        released = match_customers(lines, table).withColumn("released_at", F.greatest("file_modified_at", "known_at"))
         released.select(*RELEASED_COLUMNS).write.mode("overwrite").parquet(f"{state}/released/batch_id={batch_id}")
-        layers.write_version(lines.join(table, "customer_id", "left_anti").select(*columns), f"{state}/waiting", batch_id + 1)
+        layers.write_version(match_customers(lines, table, "left_anti").select(*columns), f"{state}/waiting", batch_id + 1)
 
     return start_query(spark, both.writeStream.foreachBatch(release), checkpoint, once, state_partitions)
 
