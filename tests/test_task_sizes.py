@@ -2,8 +2,10 @@
 
 import pytest
 
+from tidemark.functions.casts import type_orders
 from tidemark.operators.dedupe import order_state
 from tidemark.plans.common import prepare
+from tidemark.schemas import ORDER_TEXT_SCHEMA
 from tidemark.streaming.lines import ORDER_LINE_SCHEMA
 
 
@@ -21,3 +23,8 @@ def test_order_state_is_dealt_to_many_tasks(prepared):
 def test_scan_tasks_take_few_files(prepared, scratch):
     prepared.range(0, 100, 1, 100).write.parquet(f"{scratch}/files")
     assert prepared.read.parquet(f"{scratch}/files").rdd.getNumPartitions() >= 25
+
+
+def test_casts_read_a_field_with_one_match_and_one_cast(prepared):
+    plan = type_orders(prepared.createDataFrame([], ORDER_TEXT_SCHEMA).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE") == 3 and "trim" not in plan and "timestamp" not in plan
