@@ -6,6 +6,7 @@ from tidemark.functions.casts import type_orders
 from tidemark.operators.dedupe import order_state
 from tidemark.plans.common import prepare
 from tidemark.schemas import ORDER_TEXT_SCHEMA
+from tidemark.sources import staging
 from tidemark.streaming.lines import ORDER_LINE_SCHEMA
 
 
@@ -25,6 +26,14 @@ def test_scan_tasks_take_few_files(prepared, scratch):
     assert prepared.read.parquet(f"{scratch}/files").rdd.getNumPartitions() >= 25
 
 
+def test_loading_staging_sorts_no_rows(prepared, scratch):
+    staging.create_table(prepared, "loaded_by_date", prepared.sql("SELECT 1L AS id, current_date() AS load_date").schema, f"{scratch}/loaded")
+    rows = "SELECT id, date_add(date'2026-02-01', int(id % 3)) AS load_date FROM range(10)"
+    plan = prepared.sql(f"EXPLAIN INSERT OVERWRITE loaded_by_date BY NAME {rows}").first()[0]
+    prepared.sql("DROP TABLE loaded_by_date")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
 def test_casts_read_a_field_with_one_match_and_one_cast(prepared):
     plan = type_orders(prepared.createDataFrame([], ORDER_TEXT_SCHEMA).repartition(2))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 3 and "trim" not in plan and "timestamp" not in plan
