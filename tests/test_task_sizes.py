@@ -4,6 +4,7 @@ import pytest
 
 from tidemark.functions.casts import type_orders
 from tidemark.operators.dedupe import order_state
+from tidemark.plans import orders
 from tidemark.plans.common import prepare
 from tidemark.schemas import ORDER_TEXT_SCHEMA
 from tidemark.sources import staging
@@ -21,6 +22,14 @@ def test_order_state_is_dealt_to_many_tasks(prepared):
     assert "hashpartitioning(order_id" in plan and ", 200), ENSURE_REQUIREMENTS" in plan
 
 
+@pytest.mark.parametrize("job", [orders.order_batch_quality])
+def test_order_lines_are_dealt_out_before_tasks_collect_them(prepared, scratch, job):
+    prepared.createDataFrame([], ORDER_LINE_SCHEMA).write.parquet(f"{scratch}/order_drops.parquet")
+    plan = job(prepared, scratch)._jdf.queryExecution().executedPlan().toString()
+    reading = next(part for part in plan.split("Exchange")[1:] if "FileScan" in part)
+    assert "order_id" in reading and not any(step in reading for step in ("Sort", "Aggregate", "Window"))
+
+
 def test_scan_tasks_take_few_files(prepared, scratch):
     prepared.range(0, 100, 1, 100).write.parquet(f"{scratch}/files")
     assert prepared.read.parquet(f"{scratch}/files").rdd.getNumPartitions() >= 25
