@@ -34,9 +34,8 @@ from tidemark.schemas import CUSTOMER_DIM, DimensionSpec
 def dated_batches(drops: DataFrame, spec: DimensionSpec = CUSTOMER_DIM, up_to: dt.date | str | None = None) -> DataFrame:
     """One row per (key, load_date): the batch row of that key in that drop.
 
-    The deduplication trims each (key, date) to one row per task before the shuffle, so
-    repeated lines of one key collapse map-side; afterwards a key has at most one row per
-    drop date, which keeps the per-key window below bounded however many lines a key had.
+    Afterwards a key has at most one row per drop date, which keeps the per-key window below
+    bounded however many lines a key had.
     """
     rows = drops if up_to is None else drops.where(F.col("load_date") <= F.lit(str(up_to)).cast("date"))
     best = latest_per_key(rows, list(spec.keys) + ["load_date"], ["file_modified_at"], spec.tracked)
