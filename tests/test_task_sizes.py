@@ -22,7 +22,7 @@ def test_order_state_is_dealt_to_many_tasks(prepared):
     assert "hashpartitioning(order_id" in plan and ", 200), ENSURE_REQUIREMENTS" in plan
 
 
-@pytest.mark.parametrize("job", [orders.order_batch_quality, orders.daily_sales_restatements])
+@pytest.mark.parametrize("job", [orders.order_batch_quality, orders.daily_sales_restatements, orders.order_amount_quantiles])
 def test_order_lines_are_dealt_out_before_tasks_collect_them(prepared, scratch, job):
     prepared.createDataFrame([], ORDER_LINE_SCHEMA).write.parquet(f"{scratch}/order_drops.parquet")
     plan = job(prepared, scratch)._jdf.queryExecution().executedPlan().toString()
