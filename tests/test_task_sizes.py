@@ -30,6 +30,12 @@ def test_order_lines_are_dealt_out_before_tasks_collect_them(prepared, scratch,
     assert "order_id" in reading and not any(step in reading for step in ("Sort", "Aggregate", "Window"))
 
 
+def test_merging_orders_deals_them_out_before_sorting(prepared):
+    lines = prepared.createDataFrame([], ORDER_LINE_SCHEMA).repartition(2)
+    plan = order_state(lines)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan[plan.index("hashpartitioning(order_id"):] and "WindowGroupLimit" not in plan
+
+
 def test_scan_tasks_take_few_files(prepared, scratch):
     prepared.range(0, 100, 1, 100).write.parquet(f"{scratch}/files")
     assert prepared.read.parquet(f"{scratch}/files").rdd.getNumPartitions() >= 25
